@@ -1,0 +1,61 @@
+"""Compare Spark results with DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+from decimal import Decimal
+from pathlib import Path
+
+import duckdb
+
+
+def duck(tables_dir: Path | str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for p in Path(tables_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if hasattr(v, "item") and not isinstance(v, (list, tuple, str, bytes)):
+        try:
+            v = v.item()
+        except (ValueError, AttributeError):
+            pass
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 6)
+    if isinstance(v, Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat(sep=" ")
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def spark_rows(df) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def duck_rows(con, sql: str) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+
+
+def same_bag(a: list[tuple], b: list[tuple]) -> tuple[bool, str]:
+    ca, cb = Counter(a), Counter(b)
+    if ca == cb:
+        return True, ""
+    only_a = list((ca - cb).elements())[:5]
+    only_b = list((cb - ca).elements())[:5]
+    return False, f"{len(a)} vs {len(b)} rows; only left {only_a}; only right {only_b}"
