@@ -5,58 +5,67 @@ of the same name.  The SQL is deliberately written differently from the Spark pl
 window per user with a row number as the final tie-break, no time buckets.
 """
 
-# Sessionized shop events with an inactivity threshold of {gap} seconds, Seoul time (UTC+9).
-_SESSIONIZED_TEMPLATE = """
-WITH numbered AS (
-  SELECT *, row_number() OVER () AS rid FROM shop_events
+# Common table expressions ending in {p}sessionized: the rows of {source} sessionized with an
+# inactivity threshold of {gap} seconds in Seoul time (UTC+9).  {p} prefixes every name so
+# that two sessionizations can share one query.
+_SESSIONIZED_CTES = """
+{p}numbered AS (
+  SELECT *, row_number() OVER () AS rid FROM {source}
 ),
-parsed AS (
+{p}parsed AS (
   SELECT *,
     CASE WHEN regexp_matches(regexp_replace(event_time, ' UTC$', ''),
                              '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
          THEN try_strptime(regexp_replace(event_time, ' UTC$', ''), '%Y-%m-%d %H:%M:%S') END AS event_time_utc
-  FROM numbered
+  FROM {p}numbered
 ),
-timed AS (
-  SELECT *, event_time_utc + INTERVAL 9 HOUR AS event_time_kst FROM parsed
+{p}timed AS (
+  SELECT *, event_time_utc + INTERVAL 9 HOUR AS event_time_kst FROM {p}parsed
 ),
-gapped AS (
+{p}gapped AS (
   SELECT *,
     lag(event_time_kst) OVER w AS prev_event_time_kst,
     date_diff('second', lag(event_time_utc) OVER w, event_time_utc) AS gap_seconds
-  FROM timed
+  FROM {p}timed
   WINDOW w AS (PARTITION BY user_id ORDER BY event_time_utc NULLS FIRST, event_time NULLS FIRST,
                event_type NULLS FIRST, product_id NULLS FIRST, user_session NULLS FIRST, rid)
 ),
-flagged AS (
+{p}flagged AS (
   SELECT *, CASE WHEN gap_seconds IS NULL OR gap_seconds >= {gap} THEN 1 ELSE 0 END AS is_new_session
-  FROM gapped
+  FROM {p}gapped
 ),
-sequenced AS (
+{p}sequenced AS (
   SELECT *,
     CAST(sum(is_new_session) OVER (
       PARTITION BY user_id ORDER BY event_time_utc NULLS FIRST, event_time NULLS FIRST,
       event_type NULLS FIRST, product_id NULLS FIRST, user_session NULLS FIRST, rid
       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS session_seq
-  FROM flagged
+  FROM {p}flagged
 ),
-started AS (
+{p}started AS (
   SELECT *, min(event_time_kst) OVER (PARTITION BY user_id, session_seq) AS session_start_time_kst
-  FROM sequenced
+  FROM {p}sequenced
 ),
-sessionized AS (
+{p}sessionized AS (
   SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id,
     user_session, event_time_utc, event_time_kst, prev_event_time_kst, gap_seconds,
     CAST(is_new_session AS INTEGER) AS is_new_session, session_seq, session_start_time_kst,
     concat_ws('_', CAST(user_id AS VARCHAR), strftime(session_start_time_kst, '%Y%m%d%H%M%S'),
               printf('%06d', session_seq)) AS generated_session_id,
     strftime(event_time_kst, '%Y-%m-%d') AS event_date_kst
-  FROM started
+  FROM {p}started
 )
 """
 
-SESSIONIZED_WITH = _SESSIONIZED_TEMPLATE.format(gap=300)
-SESSIONIZED_6H_WITH = _SESSIONIZED_TEMPLATE.format(gap=21600)
+
+
+def sessionized_ctes(source: str = "shop_events", gap: int = 300, prefix: str = "") -> str:
+    """The CTE list (without WITH) sessionizing ``source`` into ``<prefix>sessionized``."""
+    return _SESSIONIZED_CTES.format(p=prefix, source=source, gap=gap)
+
+
+SESSIONIZED_WITH = "WITH " + sessionized_ctes()
+SESSIONIZED_6H_WITH = "WITH " + sessionized_ctes(gap=21600)
 
 SESSIONIZE_SQL = SESSIONIZED_WITH + "SELECT * FROM sessionized"
 
@@ -183,3 +192,6 @@ SESSIONS_PER_GAP_SQL = SESSIONIZED_WITH + "\nUNION ALL\n".join(
     f"CAST(count(*) FILTER (WHERE gap_seconds IS NULL OR gap_seconds >= {t}) AS BIGINT) AS sessions FROM sessionized"
     for t in (60, 299, 300, 301, 1800, 21600)
 )
+
+SHOW_PARTITIONS_SQL = SESSIONIZED_WITH + """
+SELECT DISTINCT 'event_date_kst=' || event_date_kst AS partition FROM sessionized ORDER BY 1"""
