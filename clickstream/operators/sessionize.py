@@ -49,6 +49,12 @@ DEFAULT_GAP_SECONDS = 300
 #: Order of a user's events after the UTC instant: raw time text, type, product, source session.
 DEFAULT_TIE_BREAK = ("event_time", "event_type", "product_id", "user_session")
 
+#: Further keys, used when present, that make the order total up to identical rows.  Rows
+#: tied on the keys above may take each other's previous time, gap and flag; ordering on
+#: the remaining raw columns fixes which one does, so the result does not depend on the
+#: order rows arrive in and a reload of the same input reproduces the same table.
+STABLE_TIE_BREAK = ("category_id", "category_code", "brand", "price")
+
 #: Target rows per window partition for users that are split into time buckets.
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
@@ -91,11 +97,12 @@ def sessionize(
     session columns and ``event_date_kst`` (the event's own local day).
     """
     timed = add_time_columns(events, zone).drop("event_date_kst")
+    extra = [c for c in STABLE_TIE_BREAK if c in timed.columns and c not in tie_break]
     out = add_session_columns(
         timed,
         gap_seconds=gap_seconds,
         user=user,
-        tie_break=tie_break,
+        tie_break=[*tie_break, *extra],
         rows_per_bucket=rows_per_bucket,
         max_split_users=max_split_users,
     )

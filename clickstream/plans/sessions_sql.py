@@ -28,7 +28,8 @@ _SESSIONIZED_CTES = """
     date_diff('second', lag(event_time_utc) OVER w, event_time_utc) AS gap_seconds
   FROM {p}timed
   WINDOW w AS (PARTITION BY user_id ORDER BY event_time_utc NULLS FIRST, event_time NULLS FIRST,
-               event_type NULLS FIRST, product_id NULLS FIRST, user_session NULLS FIRST, rid)
+               event_type NULLS FIRST, product_id NULLS FIRST, user_session NULLS FIRST,
+               category_id NULLS FIRST, category_code NULLS FIRST, brand NULLS FIRST, price NULLS FIRST, rid)
 ),
 {p}flagged AS (
   SELECT *, CASE WHEN gap_seconds IS NULL OR gap_seconds >= {gap} THEN 1 ELSE 0 END AS is_new_session
@@ -38,7 +39,8 @@ _SESSIONIZED_CTES = """
   SELECT *,
     CAST(sum(is_new_session) OVER (
       PARTITION BY user_id ORDER BY event_time_utc NULLS FIRST, event_time NULLS FIRST,
-      event_type NULLS FIRST, product_id NULLS FIRST, user_session NULLS FIRST, rid
+      event_type NULLS FIRST, product_id NULLS FIRST, user_session NULLS FIRST,
+      category_id NULLS FIRST, category_code NULLS FIRST, brand NULLS FIRST, price NULLS FIRST, rid
       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS session_seq
   FROM {p}flagged
 ),
