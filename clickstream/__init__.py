@@ -12,6 +12,7 @@ from clickstream.functions.timecols import (
     add_time_columns,
     local_date,
     to_local_time,
+    event_instant,
     utc_instant,
     utc_wall_clock,
     week_start,
@@ -25,6 +26,7 @@ __all__ = [
     "add_time_columns",
     "local_date",
     "to_local_time",
+    "event_instant",
     "utc_instant",
     "utc_wall_clock",
     "week_start",

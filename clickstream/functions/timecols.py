@@ -31,25 +31,35 @@ def time_text(event_time: Column | str) -> Column:
     return F.regexp_replace(_col(event_time), UTC_SUFFIX_PATTERN, "")
 
 
+def is_valid_time_text(event_time: Column | str) -> Column:
+    """True where the text, without one trailing ``" UTC"``, is exactly ``yyyy-MM-dd HH:mm:ss``."""
+    return time_text(event_time).rlike(TIME_TEXT_PATTERN)
+
+
 def utc_wall_clock(event_time: Column | str) -> Column:
     """UTC wall clock of the event as ``TIMESTAMP_NTZ``; null unless the text is exactly
-    ``yyyy-MM-dd HH:mm:ss`` (optionally followed by ``" UTC"``) with a real date and time."""
+    ``yyyy-MM-dd HH:mm:ss`` (optionally followed by ``" UTC"``) with a real date and time.
+
+    The layout is checked with a regular expression; the calendar check (no 30 February, no
+    hour 24) is Spark's own string-to-timestamp cast, which involves no time zone.
+    """
     text = time_text(event_time)
+    return F.when(text.rlike(TIME_TEXT_PATTERN), text.try_cast("timestamp_ntz"))
 
-    def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
 
-    wall = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
-    return F.when(text.rlike(TIME_TEXT_PATTERN), wall)
+def event_instant(event_time: Column | str) -> Column:
+    """The instant (``TIMESTAMP``) of the event's UTC time text; null where it does not parse.
+
+    The text is cast with an explicit ``Z`` zone, so the session time zone plays no part.
+    """
+    return F.when(
+        is_valid_time_text(event_time), F.concat(time_text(event_time), F.lit("Z")).try_cast("timestamp")
+    )
 
 
 def utc_instant(wall_clock: Column | str) -> Column:
     """The instant (``TIMESTAMP``) of a UTC wall clock given as ``TIMESTAMP_NTZ``."""
-    w = _col(wall_clock)
-    return F.make_timestamp(
-        F.year(w), F.month(w), F.dayofmonth(w), F.hour(w), F.minute(w),
-        F.date_part(F.lit("SECOND"), w), F.lit("UTC"),
-    )
+    return F.concat(_col(wall_clock).cast("string"), F.lit("Z")).try_cast("timestamp")
 
 
 def to_local_time(wall_clock: Column | str, zone: str = DEFAULT_ZONE) -> Column:
@@ -80,13 +90,15 @@ def compact_time_text(local_time: Column | str) -> Column:
 def add_time_columns(events: DataFrame, zone: str = DEFAULT_ZONE, time_column: str = "event_time") -> DataFrame:
     """Add ``event_time_utc``, ``event_time_kst`` and ``event_date_kst`` to raw events.
 
-    Unparseable times give nulls in all three columns; no row is dropped.
+    The text is parsed once, to a UTC wall clock; the instant is its whole epoch seconds
+    (the text has no fractions) and the local time its zone conversion.  Unparseable times
+    give nulls in all three columns; no row is dropped.
     """
-    wall = utc_wall_clock(time_column)
+    wall = "_utc_wall_clock"
     return (
-        events.withColumn("_utc_wall", wall)
-        .withColumn("event_time_utc", utc_instant("_utc_wall"))
-        .withColumn("event_time_kst", to_local_time("_utc_wall", zone))
+        events.withColumn(wall, utc_wall_clock(time_column))
+        .withColumn("event_time_utc", F.timestamp_seconds(epoch_seconds(wall)))
+        .withColumn("event_time_kst", to_local_time(wall, zone))
         .withColumn("event_date_kst", local_date("event_time_kst"))
-        .drop("_utc_wall")
+        .drop(wall)
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstream.functions.timecols import add_time_columns, utc_instant, utc_wall_clock
+from clickstream.functions.timecols import add_time_columns, event_instant
 from clickstream.sources import csv_events
 from clickstream.sources.tables import event_csv_lines
 
@@ -48,7 +48,7 @@ def parse_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_name", "line_no", csv_events.text_fields("line")["event_time"].alias("event_time")
     )
     return fields.select(
-        "file_name", "line_no", "event_time", utc_instant(utc_wall_clock("event_time")).alias("event_time_utc")
+        "file_name", "line_no", "event_time", event_instant("event_time").alias("event_time_utc")
     )
 
 
