@@ -207,6 +207,11 @@ def backup_log(spark: SparkSession, root: str, run_id: str | None = None) -> Dat
 # Writers
 
 
+def _table_columns(df: DataFrame) -> list[str]:
+    """The session table's columns when ``df`` has them all, else all of ``df``'s columns."""
+    return SESSIONIZED_COLUMNS if set(SESSIONIZED_COLUMNS) <= set(df.columns) else df.columns
+
+
 def write_day_partitions(df: DataFrame, path: str, dynamic: bool = False, rebalance: bool = True) -> None:
     """Write rows as Snappy Parquet, one ``event_date_kst=<day>`` folder per day.
 
@@ -214,7 +219,7 @@ def write_day_partitions(df: DataFrame, path: str, dynamic: bool = False, rebala
     days present in ``df``.  ``rebalance`` asks adaptive execution for evenly sized output
     partitions per day (it splits a heavy day instead of sending it to one task).
     """
-    out = df.select(*SESSIONIZED_COLUMNS) if set(SESSIONIZED_COLUMNS) <= set(df.columns) else df
+    out = df.select(*_table_columns(df))
     if rebalance:
         out = out.hint("rebalance", DAY_COLUMN)
     (
@@ -242,7 +247,16 @@ def stage_batch(batch: DataFrame, root: str, run_id: str) -> tuple[dict, str]:
         F.sort_array(F.collect_set(DAY_COLUMN)).alias("days"),
     )
     write_day_partitions(observed, path)
-    stats = obs.get
+    try:
+        stats = obs.get
+    except Exception:
+        # An empty batch runs no task that could report the observation; count the staged copy.
+        staged = read_published(batch.sparkSession, path, batch.select(*_table_columns(batch)).schema)
+        stats = staged.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col(DAY_COLUMN).isNull()).alias("null_day_rows"),
+            F.sort_array(F.collect_set(DAY_COLUMN)).alias("days"),
+        ).first().asDict()
     return {
         "rows": int(stats.get("rows") or 0),
         "null_day_rows": int(stats.get("null_day_rows") or 0),
