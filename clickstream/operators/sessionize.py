@@ -20,10 +20,10 @@ puts every event of a user in one task, so a single automated client holding a t
 heavy users into time buckets:
 
 1. A partial aggregate counts rows per user (map-side combined, so its shuffle is one row
-   per user and map task).  Users holding more than ``rows_per_bucket`` rows -- and more than
-   ``1 / max_split_users`` of all rows, which bounds their number by ``max_split_users`` --
-   get a bucket width in seconds sized so a bucket holds about ``rows_per_bucket`` rows.
-   That small, provably bounded table is broadcast; everyone else keeps one bucket.
+   per user and map task).  The heaviest users holding more than ``rows_per_bucket`` rows --
+   at most ``max_split_users`` of them, taken as a top-k, so the table's size is bounded
+   whatever the data size -- get a bucket width in seconds sized so a bucket holds about
+   ``rows_per_bucket`` rows.  That table is broadcast; everyone else keeps one bucket.
 2. For the heavy users only, a narrow pass (user, bucket, time) summarises each bucket:
    first and last time, sessions started inside it.  A window over these summaries -- at most
    (time span / bucket width) rows per user -- carries the previous bucket's last event time,
@@ -180,15 +180,18 @@ def _assign_buckets(timed: DataFrame, user: str, rows_per_bucket: int, max_split
         F.min(_S).alias("_t0"),
         F.max(_S).alias("_t1"),
     )
-    total = timed.select(F.count(F.lit(1))).scalar()
-    # At most max_split_users users can each hold more than total / max_split_users rows.
-    threshold = F.greatest(F.lit(rows_per_bucket).cast("double"), total / F.lit(max_split_users))
     width = F.greatest(
         F.lit(1).cast("long"),
         F.floor((F.col("_t1") - F.col("_t0") + 1) * F.lit(rows_per_bucket) / F.col("_n")),
     )
-    heavy = stats.where((F.col("_n") > threshold) & F.col("_t0").isNotNull()).select(
-        F.col(user).alias(_HOT), width.alias(_W)
+    # A top-k keeps the broadcast table at most max_split_users rows whatever the data size;
+    # heavy users beyond it (only possible past max_split_users * rows_per_bucket rows) are
+    # sessionized whole, which is exact, just not split.
+    heavy = (
+        stats.where((F.col("_n") > F.lit(rows_per_bucket)) & F.col("_t0").isNotNull())
+        .orderBy(F.col("_n").desc())
+        .limit(max_split_users)
+        .select(F.col(user).alias(_HOT), width.alias(_W))
     )
     keyed = timed.join(F.broadcast(heavy), timed[user].eqNullSafe(heavy[_HOT]), "left").drop(_HOT)
     bucket = (
