@@ -70,6 +70,18 @@ def batch_day_coverage(events: DataFrame, source: str = "source_file", day: str
     return per_pair.select(source, day, "rows", (files_on_day > 1).alias("shared"))
 
 
+def rows_of_first_users(events: DataFrame, n: int, user: str = "user_id") -> DataFrame:
+    """The events of the users that own the first ``n`` rows in user order (nulls first).
+
+    Sessions are computed per user, so a preview ordered by user first needs the sessions of
+    these users only.  Which users they are depends only on how many rows each user has, so
+    a top-k on the user column finds them; the at most ``n`` users are broadcast into a
+    null-safe semi-join instead of sessionizing the whole table.
+    """
+    first = events.select(F.col(user).alias("_first_user")).orderBy(F.col("_first_user").asc_nulls_first()).limit(n).distinct()
+    return events.join(F.broadcast(first), events[user].eqNullSafe(first["_first_user"]), "left_semi")
+
+
 def first_events(sessions: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows by user (nulls first) and local time: user, time, day, session id."""
     return (

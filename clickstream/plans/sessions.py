@@ -153,12 +153,17 @@ def batch_day_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.batch_day_coverage(timed_events(spark, tables_dir))
 
 
+def _sessions_of_first_users(spark: SparkSession, tables_dir: str, n: int) -> DataFrame:
+    events = checks.rows_of_first_users(shop_events(spark, tables_dir), n)
+    return sessionize(events).select(*SESSIONIZED_COLUMNS)
+
+
 def first_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.first_events(sessionized_events(spark, tables_dir))
+    return checks.first_events(_sessions_of_first_users(spark, tables_dir, 20), 20)
 
 
 def session_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.session_preview(sessionized_events(spark, tables_dir))
+    return checks.session_preview(_sessions_of_first_users(spark, tables_dir, 50), 50)
 
 
 def stage_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
