@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstream.functions.timecols import local_date, week_start
+from clickstream.functions.timecols import local_date, utc_wall_clock, week_start
 
 #: Relative standard deviation asked of the approximate distinct counts (HyperLogLog++).
 DEFAULT_APPROX_RSD = 0.01
@@ -172,3 +172,64 @@ def source_session_splits(sessions: DataFrame) -> DataFrame:
             F.count_distinct("user_id").alias("users"),
         )
     )
+
+
+def top_users_by_week(events: DataFrame, k: int = 5, day: str = "event_date_kst", user: str = "user_id") -> DataFrame:
+    """The ``k`` non-null users with the most events in each week and their share of the
+    week's rows -- how automated clients show up.  Ties go to the smaller user id.
+
+    Events are first counted per (week, user) with a map-side partial aggregate; the ranking
+    window then runs over those counts (one row per user and week), never over raw events.
+    """
+    per_user = events.groupBy(week_start(day).alias("week_start_kst"), F.col(user)).agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    week = Window.partitionBy("week_start_kst")
+    order = week.orderBy(F.col(user).isNull(), F.col("events").desc(), F.col(user).asc())
+    ranked = per_user.select(
+        "week_start_kst",
+        F.row_number().over(order).alias("rank"),
+        F.col(user),
+        "events",
+        (F.col("events") / F.sum("events").over(week)).alias("share_of_week"),
+    )
+    return ranked.where(F.col(user).isNotNull() & (F.col("rank") <= k))
+
+
+def late_rows_by_file(events: DataFrame, source: str = "source_file") -> DataFrame:
+    """Per delivery file: rows, and rows whose UTC time lies before the month the file is
+    named for (``..._yyyy_MM...``) with the first and last local day they fall on.
+
+    A monthly file's late rows reach back into the previous month, so loading that file as
+    its own run replaces those earlier days too.
+    """
+    month = F.regexp_extract(F.col(source), r"([0-9]{4})_([0-9]{2})", 0)
+    month_start = F.to_date(F.concat(F.translate(month, "_", "-"), F.lit("-01")))
+    utc_day = F.to_date(utc_wall_clock("event_time"))
+    late = F.coalesce(utc_day < month_start, F.lit(False))
+    return events.groupBy(source).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        F.min(F.when(late, F.col("event_date_kst"))).alias("first_late_day_kst"),
+        F.max(F.when(late, F.col("event_date_kst"))).alias("last_late_day_kst"),
+    )
+
+
+#: Session sizes (events per session) reported by ``session_size_histogram``: lower bounds.
+SESSION_SIZE_BOUNDS = (1, 2, 5, 10, 50)
+
+
+def session_size_histogram(sessions: DataFrame, bounds=SESSION_SIZE_BOUNDS) -> DataFrame:
+    """Sessions per start week and size band (``1``, ``2-4``, ``5-9``, ``10-49``, ``50+``)."""
+    per_session = sessions.groupBy("generated_session_id").agg(
+        F.count(F.lit(1)).alias("_events"), F.min("session_start_time_kst").alias("_start")
+    )
+    label = None
+    for i, lo in enumerate(bounds):
+        hi = bounds[i + 1] - 1 if i + 1 < len(bounds) else None
+        text = f"{lo}+" if hi is None else (str(lo) if hi == lo else f"{lo}-{hi}")
+        cond = F.col("_events") >= lo if hi is None else F.col("_events").between(lo, hi)
+        label = F.when(cond, F.lit(text)) if label is None else label.when(cond, F.lit(text))
+    return per_session.groupBy(week_start("_start").alias("week_start_kst"), label.alias("size_band")).agg(
+        F.count(F.lit(1)).alias("sessions")
+    )

@@ -39,6 +39,18 @@ def validate_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def require_publishable(validation: DataFrame) -> None:
+    """Raise for the first file that may not be published, naming its count of bad rows."""
+    from clickstream.sinks.publish import EmptyBatchError, MissingDayError
+
+    bad = validation.where(~F.col("accepted")).orderBy("file_name").first()
+    if bad is None:
+        return
+    if bad["null_day_rows"] > 0:
+        raise MissingDayError(bad["null_day_rows"])
+    raise EmptyBatchError(f"batch {bad['file_name']} rejected: it has no data rows")
+
+
 def csv_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_rows(event_csv_lines(spark, tables_dir))
 

@@ -170,3 +170,15 @@ def stage_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.stage_preview(timed_events(spark, tables_dir))
 
 
+
+
+def top_users_by_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_users_by_week(timed_events(spark, tables_dir))
+
+
+def late_rows_by_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.late_rows_by_file(timed_events(spark, tables_dir))
+
+
+def session_size_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.session_size_histogram(sessionized_events(spark, tables_dir))

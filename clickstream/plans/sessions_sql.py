@@ -197,3 +197,37 @@ SESSIONS_PER_GAP_SQL = SESSIONIZED_WITH + "\nUNION ALL\n".join(
 
 SHOW_PARTITIONS_SQL = SESSIONIZED_WITH + """
 SELECT DISTINCT 'event_date_kst=' || event_date_kst AS partition FROM sessionized ORDER BY 1"""
+
+TOP_USERS_BY_WEEK_SQL = SESSIONIZED_WITH + """,
+per_user AS (
+  SELECT CAST(date_trunc('week', CAST(event_date_kst AS DATE)) AS DATE) AS week_start_kst, user_id, count(*) AS events
+  FROM sessionized GROUP BY 1, 2),
+ranked AS (
+  SELECT week_start_kst, row_number() OVER (PARTITION BY week_start_kst ORDER BY user_id IS NULL, events DESC, user_id) AS rank,
+         user_id, events, events / sum(events) OVER (PARTITION BY week_start_kst) AS share_of_week
+  FROM per_user)
+SELECT week_start_kst, CAST(rank AS INTEGER) AS rank, user_id, CAST(events AS BIGINT) AS events, share_of_week
+FROM ranked WHERE user_id IS NOT NULL AND rank <= 5"""
+
+LATE_ROWS_BY_FILE_SQL = """
+WITH t AS (
+  SELECT source_file,
+    CASE WHEN regexp_matches(regexp_replace(event_time, ' UTC$', ''),
+                             '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+         THEN try_strptime(regexp_replace(event_time, ' UTC$', ''), '%Y-%m-%d %H:%M:%S') END AS utc,
+    try_strptime(regexp_extract(source_file, '([0-9]{4})_([0-9]{2})', 0) || '_01', '%Y_%m_%d') AS month_start
+  FROM shop_events),
+f AS (SELECT *, coalesce(CAST(utc AS DATE) < CAST(month_start AS DATE), false) AS late,
+             strftime(utc + INTERVAL 9 HOUR, '%Y-%m-%d') AS day FROM t)
+SELECT source_file, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_rows,
+       min(day) FILTER (WHERE late) AS first_late_day_kst, max(day) FILTER (WHERE late) AS last_late_day_kst
+FROM f GROUP BY 1"""
+
+SESSION_SIZE_HISTOGRAM_SQL = SESSIONIZED_WITH + """,
+per_session AS (
+  SELECT generated_session_id, count(*) AS n, min(session_start_time_kst) AS st FROM sessionized GROUP BY 1)
+SELECT CAST(date_trunc('week', CAST(st AS DATE)) AS DATE) AS week_start_kst,
+       CASE WHEN n = 1 THEN '1' WHEN n BETWEEN 2 AND 4 THEN '2-4' WHEN n BETWEEN 5 AND 9 THEN '5-9'
+            WHEN n BETWEEN 10 AND 49 THEN '10-49' ELSE '50+' END AS size_band,
+       CAST(count(*) AS BIGINT) AS sessions
+FROM per_session GROUP BY 1, 2"""

@@ -93,3 +93,16 @@ def table_columns(spark: SparkSession, name: str = DEFAULT_TABLE) -> DataFrame:
 def table_properties(spark: SparkSession, name: str = DEFAULT_TABLE) -> dict[str, str]:
     """The table's properties as a dict."""
     return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote_name(name)}").collect()}
+
+
+def inspect_table(spark: SparkSession, name: str = DEFAULT_TABLE, first_rows: int = 20) -> dict[str, DataFrame]:
+    """The table checks run after a load: registered days, rows per day, and the first rows
+    by user and local time with their day and session id."""
+    from clickstream.operators import checks
+
+    table = spark.table(name)
+    return {
+        "partitions": show_partitions(spark, name),
+        "row_counts": checks.partition_row_counts(table),
+        "first_rows": checks.first_events(table, first_rows),
+    }

@@ -319,10 +319,8 @@ def _copy_to_backup(spark: SparkSession, layout: TableLayout, run_id: str, days:
     live = read_published(spark, layout.root, layout.schema).where(F.col(DAY_COLUMN).isin(present))
     path = layout.backup(run_id)
     if present:
-        if append:
-            write_day_partitions(live, path, dynamic=True)
-        else:
-            write_day_partitions(live, path)
+        # A file-to-file copy of whole days: the live files are already sized, so no rebalance.
+        write_day_partitions(live, path, dynamic=append, rebalance=False)
     elif not append:
         _remove_own_folder(spark, path)
     now = int(time.time() * 1000)

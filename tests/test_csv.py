@@ -73,3 +73,14 @@ def test_header_order_is_ignored(spark):
              "2024-11-03 01:00:00 UTC,view,1,2,a,b,1.0,3,s"]
     row = parse_csv_lines(lines_frame(spark, "f.csv", lines)).first()
     assert row["event_time"] == "2024-11-03 01:00:00 UTC" and row["user_id"] == 3
+
+
+def test_rejected_file_raises_with_its_bad_row_count(spark):
+    import pytest
+
+    from clickstream.plans.csv_files import require_publishable
+    from clickstream.sinks.publish import MissingDayError
+
+    with pytest.raises(MissingDayError) as err:
+        require_publishable(validate_files(lines_frame(spark)))
+    assert err.value.bad_rows == 5

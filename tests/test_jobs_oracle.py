@@ -52,12 +52,16 @@ PAIRS = {
     "reregister_table": (catalog_jobs.reregister_table_job, sessions_sql.PARTITION_ROW_COUNTS_SQL),
     "recover_partitions": (catalog_jobs.recover_partitions_job, loads_sql.RECOVER_PARTITIONS_SQL),
     "catalog_weekly_reports": (catalog_jobs.catalog_weekly_reports_job, sessions_sql.WEEKLY_ACTIVITY_REPORT_SQL),
+    "top_users_by_week": (sessions.top_users_by_week_job, sessions_sql.TOP_USERS_BY_WEEK_SQL),
+    "late_rows_by_file": (sessions.late_rows_by_file_job, sessions_sql.LATE_ROWS_BY_FILE_SQL),
+    "session_size_histogram": (sessions.session_size_histogram_job, sessions_sql.SESSION_SIZE_HISTOGRAM_SQL),
 }
 
 # The full list on the smallest scale; the session queries also on the odd copy (nulls, repeats).
 CASES = [("sf0.001", n) for n in PAIRS] + [
     ("odd", n) for n in ("sessionize", "weekly_sessions", "weekly_activity_report", "session_summary",
-                         "sessions_per_gap", "csv_line_audit", "validate_batch", "replace_partitions")
+                         "sessions_per_gap", "csv_line_audit", "validate_batch", "replace_partitions",
+                         "top_users_by_week", "late_rows_by_file", "session_size_histogram")
 ]
 
 
