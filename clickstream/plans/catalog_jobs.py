@@ -30,6 +30,7 @@ def _registered(spark: SparkSession, tables_dir: str, label: str, name: str = ca
 
 
 def external_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns of the registered table: name, type and whether it is the partition column."""
     root = _published(spark, tables_dir, "external_table")
     catalog.drop_table(spark)
     catalog.register_table(spark, root)
@@ -38,16 +39,19 @@ def external_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def show_partitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registered Seoul days of the table, as ``event_date_kst=<day>``."""
     _registered(spark, tables_dir, "show_partitions")
     return catalog.show_partitions(spark)
 
 
 def register_and_inspect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per day read through the freshly registered table."""
     _registered(spark, tables_dir, "register")
     return materialize(checks.partition_row_counts(spark.table(catalog.DEFAULT_TABLE)))
 
 
 def reregister_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per day read through the table after it was dropped and registered again."""
     root = _registered(spark, tables_dir, "reregister")
     catalog.drop_table(spark)
     catalog.register_table(spark, root)
@@ -56,6 +60,7 @@ def reregister_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recover_partitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per day through the table after a later load added days and partitions were recovered."""
     root = new_work_dir(spark, "recover")
     events = shop_events(spark, tables_dir)
     load_events(events.where(F.col("source_file") == SEPTEMBER_FILE), root, "month_2024_09")
@@ -66,6 +71,7 @@ def recover_partitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_weekly_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly users and sessions read only through the registered table."""
     _registered(spark, tables_dir, "catalog_reports")
     table = spark.table(catalog.DEFAULT_TABLE)
     return materialize(reports.weekly_activity(table, reports.session_starts(table)))

@@ -52,10 +52,12 @@ def require_publishable(validation: DataFrame) -> None:
 
 
 def csv_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every data row of the delivered CSV text, typed, with the file it came from."""
     return csv_rows(event_csv_lines(spark, tables_dir))
 
 
 def parse_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per data line: its raw time text and the UTC instant, null where the text is not a valid time."""
     fields = csv_events.data_lines(event_csv_lines(spark, tables_dir)).select(
         "file_name", "line_no", csv_events.text_fields("line")["event_time"].alias("event_time")
     )
@@ -65,8 +67,12 @@ def parse_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: data rows, rows without a Seoul day, the days it touches, and
+    whether it may be published."""
     return validate_files(event_csv_lines(spark, tables_dir))
 
 
 def csv_line_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: lines, blank lines, data rows, bad times, short and long rows and
+    rows with non-numeric numbers."""
     return csv_events.csv_line_audit(event_csv_lines(spark, tables_dir))

@@ -130,26 +130,31 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def replay_load_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table left by applying the logged load requests in order, with retries and rejections."""
     _, roots = _replayed_tables(spark, tables_dir)
     return _union_all([read_published(spark, r) for r in roots])
 
 
 def run_manifest_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load log left by replaying the logged requests: one row per successful run id."""
     _, roots = _replayed_tables(spark, tables_dir)
     return _union_all([run_history(spark, r) for r in roots])
 
 
 def load_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table after one load of every shop event into an empty location."""
     root = new_work_dir(spark, "load_events")
     load_events(shop_events(spark, tables_dir), root)
     return read_published(spark, root)
 
 
 def table_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published table read back with its declared schema, the day as text."""
     return load_events_job(spark, tables_dir)
 
 
 def reload_same_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table after loading the same events three times (runs A, B, A): unchanged by reloads."""
     root = new_work_dir(spark, "reload")
     events = shop_events(spark, tables_dir)
     for run_id in ("reload_a", "reload_b", "reload_a"):
@@ -158,6 +163,7 @@ def reload_same_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest row of one load of every shop event."""
     root = new_work_dir(spark, "manifest")
     run_id = default_run_id()
     load_events(shop_events(spark, tables_dir), root, run_id)
@@ -165,6 +171,7 @@ def run_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parquet_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessionized events written as Snappy Parquet, one folder per Seoul day, and read back."""
     path = new_work_dir(spark, "parquet_sink")
     rows = sessionize(shop_events(spark, tables_dir)).select(*SESSIONIZED_COLUMNS)
     write_day_partitions(rows, path)
@@ -181,6 +188,8 @@ def _month_by_month(spark: SparkSession, tables_dir: str, label: str) -> tuple[s
 
 
 def stage_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What readers see after the October batch is staged (twice) over the September table:
+    the September table, unchanged."""
     root, october = _month_by_month(spark, tables_dir, "stage")
     batch = sessionize(october).select(*SESSIONIZED_COLUMNS)
     stage_batch(batch, root, "month_2024_10")
@@ -189,12 +198,14 @@ def stage_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_partitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The September table after the October batch replaces the days it holds."""
     root, october = _month_by_month(spark, tables_dir, "replace")
     load_events(october, root, "month_2024_10")
     return read_published(spark, root)
 
 
 def backup_partitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The old rows the October run saved from the September days it replaced."""
     root, october = _month_by_month(spark, tables_dir, "backup")
     load_events(october, root, "month_2024_10")
     return backup_rows(spark, root, "month_2024_10")
@@ -210,6 +221,7 @@ def incremental_loads(events: DataFrame, root: str, source: str = "source_file")
 
 
 def incremental_file_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table after loading each monthly file as its own run, oldest first."""
     root = new_work_dir(spark, "incremental")
     incremental_loads(shop_events(spark, tables_dir), root)
     return read_published(spark, root)
@@ -232,6 +244,7 @@ def seam_loss(events: DataFrame, split_table: DataFrame) -> DataFrame:
 
 
 def seam_loss_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Seoul day, rows lost by loading the monthly files separately instead of together."""
     return seam_loss(shop_events(spark, tables_dir), incremental_file_loads_job(spark, tables_dir))
 
 
@@ -241,6 +254,8 @@ def load_csv_batch(lines: DataFrame, root: str, run_id: str | None = None) -> Pu
 
 
 def load_csv_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table after loading all delivered CSV files as one batch; empty when any row lacks
+    a valid time, because the batch is then rejected."""
     root = new_work_dir(spark, "load_csv")
     try:
         load_csv_batch(event_csv_lines(spark, tables_dir), root)
@@ -271,6 +286,7 @@ def load_accepted_csv(lines: DataFrame, root: str, run_id: str | None = None) ->
 
 
 def load_accepted_csv_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table after loading only the delivered CSV files that pass validation."""
     root = new_work_dir(spark, "load_accepted_csv")
     load_accepted_csv(event_csv_lines(spark, tables_dir), root)
     return read_published(spark, root)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from clickstream.functions.timecols import add_time_columns
 from clickstream.operators import checks, reports
 from clickstream.operators.sessionize import sessionize
@@ -31,6 +30,8 @@ def timed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sessionize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every shop event with its 18 table columns: raw fields, UTC instant, Seoul time,
+    previous time, gap, new-session flag, sequence, session start, session id and Seoul day."""
     return sessionized_events(spark, tables_dir)
 
 
@@ -39,117 +40,145 @@ def _step(spark: SparkSession, tables_dir: str, column: str) -> DataFrame:
 
 
 def previous_event_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: user, Seoul time and the Seoul time of the user's previous event."""
     return _step(spark, tables_dir, "prev_event_time_kst")
 
 
 def event_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: user, Seoul time and whole seconds since the user's previous event."""
     return _step(spark, tables_dir, "gap_seconds")
 
 
 def session_flag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: user, Seoul time and 1 where the event starts a session (gap of 300 s or more)."""
     return _step(spark, tables_dir, "is_new_session")
 
 
 def session_sequence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: user, Seoul time and the 1-based number of its session within the user."""
     return _step(spark, tables_dir, "session_seq")
 
 
 def session_start_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: user, Seoul time and the Seoul time its session started."""
     return _step(spark, tables_dir, "session_start_time_kst")
 
 
 def session_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: user, Seoul time and the readable session id."""
     return _step(spark, tables_dir, "generated_session_id")
 
 
 def project_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four check columns of every published row: user, Seoul time, day and session id."""
     return sessionized_events(spark, tables_dir).select("user_id", "event_time_kst", "event_date_kst", "generated_session_id")
 
 
 def to_local_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: the raw time text, its UTC instant and its Seoul wall clock."""
     return timed_events(spark, tables_dir).select("event_time", "event_time_utc", "event_time_kst")
 
 
 def local_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: the raw time text and its Seoul day (15:00 UTC and later is the next day)."""
     return timed_events(spark, tables_dir).select("event_time", "event_date_kst")
 
 
 def week_start_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each Seoul day present in the events with the Monday that starts its week."""
     return checks.day_weeks(timed_events(spark, tables_dir))
 
 
 def user_weeks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (week, user) pairs: the base of weekly active users."""
     return reports.user_weeks(timed_events(spark, tables_dir))
 
 
 def weekly_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Users need no session columns, so this reads only the time and user columns."""
+    """Weekly active users in ascending week order.  Users need no session columns, so
+    this reads only the time and user columns."""
     return reports.weekly_active_users(timed_events(spark, tables_dir)).orderBy("week_start_kst")
 
 
 def ordered_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly active users report, sorted by week as it is printed for readers."""
     return weekly_active_users_job(spark, tables_dir)
 
 
 def session_starts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per session id with its start time."""
     return reports.fresh_session_starts(sessionized_events(spark, tables_dir))
 
 
 def weekly_sessions_job(spark: SparkSession, tables_dir: str, gap_seconds: int = 300) -> DataFrame:
+    """Sessions per Seoul week in which they start, ascending."""
     starts = reports.fresh_session_starts(sessionized_events(spark, tables_dir, gap_seconds))
     return reports.weekly_sessions(starts).orderBy("week_start_kst")
 
 
 def weekly_sessions_gap_21600_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly sessions with a six-hour gap, where many sessions cross days and weeks."""
     return weekly_sessions_job(spark, tables_dir, gap_seconds=21600)
 
 
 def weekly_activity_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly active users and weekly sessions side by side, ascending by week."""
     sessions = sessionized_events(spark, tables_dir)
     return reports.weekly_activity(timed_events(spark, tables_dir), reports.fresh_session_starts(sessions))
 
 
 def approx_weekly_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly active users estimated with HyperLogLog++ (about 1 % standard error)."""
     return reports.approx_weekly_active_users(timed_events(spark, tables_dir)).orderBy("week_start_kst")
 
 
 def approx_weekly_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly sessions by start week estimated with HyperLogLog++."""
     return reports.approx_weekly_sessions(sessionized_events(spark, tables_dir)).orderBy("week_start_kst")
 
 
 def session_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per session: user, sequence, start, end, events, duration and days."""
     return reports.session_summary(sessionized_events(spark, tables_dir))
 
 
 def boundary_crossing_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sessions span more than one Seoul day or week."""
     return reports.boundary_crossing_sessions(sessionized_events(spark, tables_dir))
 
 
 def sessions_per_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session counts for several inactivity thresholds around and beyond 300 s."""
     return reports.sessions_per_gap(sessionized_events(spark, tables_dir), GAP_THRESHOLDS)
 
 
 def source_session_splits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source session id: rows, generated sessions and users it spans."""
     return reports.source_session_splits(sessionized_events(spark, tables_dir))
 
 
 def affected_partitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sorted Seoul days a load of every event would replace."""
     return checks.affected_partitions(timed_events(spark, tables_dir))
 
 
 def partition_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per Seoul day, ascending: the table's completeness check."""
     return checks.partition_row_counts(timed_events(spark, tables_dir))
 
 
 def null_key_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows lacking a time, a parseable time or a user."""
     return checks.null_key_audit(shop_events(spark, tables_dir))
 
 
 def duplicate_event_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeated rows, which loads keep on purpose."""
     return checks.duplicate_event_audit(shop_events(spark, tables_dir))
 
 
 def batch_day_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per delivery file and Seoul day, and whether another file shares the day."""
     return checks.batch_day_coverage(timed_events(spark, tables_dir))
 
 
@@ -159,26 +188,32 @@ def _sessions_of_first_users(spark: SparkSession, tables_dir: str, n: int) -> Da
 
 
 def first_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 20 rows by user and Seoul time with day and session id."""
     return checks.first_events(_sessions_of_first_users(spark, tables_dir, 20), 20)
 
 
 def session_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 50 rows in session order with gap, flag, sequence and id."""
     return checks.session_preview(_sessions_of_first_users(spark, tables_dir, 50), 50)
 
 
 def stage_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 10 rows by Seoul time: raw time, Seoul time, day and user."""
     return checks.stage_preview(timed_events(spark, tables_dir))
 
 
 
 
 def top_users_by_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five busiest users of each week and their share of the week's rows."""
     return reports.top_users_by_week(timed_events(spark, tables_dir))
 
 
 def late_rows_by_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery file, rows that belong to an earlier month than the file's own."""
     return reports.late_rows_by_file(timed_events(spark, tables_dir))
 
 
 def session_size_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per start week in size bands."""
     return reports.session_size_histogram(sessionized_events(spark, tables_dir))
