@@ -109,6 +109,35 @@ def sessionize(
     return out.withColumn("event_date_kst", local_date("event_time_kst"))
 
 
+def session_keys_only(
+    events: DataFrame,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    zone: str = DEFAULT_ZONE,
+    user: str = "user_id",
+    keep: Sequence[str] = (),
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    max_split_users: int = DEFAULT_MAX_SPLIT_USERS,
+) -> DataFrame:
+    """Session columns of raw events computed on a narrow projection: the user, the times,
+    the local day and ``keep``, but none of the other raw columns.
+
+    For reports that never show the raw payload.  Rows of a user at the same instant always
+    share a session (the later ones are 0 s after the first), and which of them carries the
+    gap and flag does not change any count, so no tie-break column is needed -- and the
+    shuffle carries a few dozen bytes per event instead of the whole row.
+    """
+    timed = add_time_columns(events, zone).select(user, "event_time_utc", "event_time_kst", *keep)
+    out = add_session_columns(
+        timed,
+        gap_seconds=gap_seconds,
+        user=user,
+        tie_break=(),
+        rows_per_bucket=rows_per_bucket,
+        max_split_users=max_split_users,
+    )
+    return out.withColumn("event_date_kst", local_date("event_time_kst"))
+
+
 def add_session_columns(
     timed: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,

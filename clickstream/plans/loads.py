@@ -63,7 +63,9 @@ def load_events(
     sessions = sessionize(events, gap_seconds=gap_seconds, zone=zone).select(*SESSIONIZED_COLUMNS)
     if debug:
         checks.stage_preview(add_time_columns(events, zone)).show(truncate=False)
-        checks.session_preview(sessions).show(truncate=False)
+        first_users = checks.rows_of_first_users(events, 50)
+        preview = sessionize(first_users, gap_seconds=gap_seconds, zone=zone)
+        checks.session_preview(preview).show(truncate=False)
     return publish(sessions, root, run_id, output_path=output_path, days_per_job=days_per_job, hook=hook)
 
 

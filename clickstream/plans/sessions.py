@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickstream.functions.timecols import add_time_columns
 from clickstream.operators import checks, reports
-from clickstream.operators.sessionize import sessionize
+from clickstream.operators.sessionize import session_keys_only, sessionize
 from clickstream.schema import SESSIONIZED_COLUMNS
 from clickstream.sources.tables import shop_events
 
@@ -24,6 +24,12 @@ def sessionized_events(spark: SparkSession, tables_dir: str, gap_seconds: int =
     return sessionize(shop_events(spark, tables_dir), gap_seconds=gap_seconds).select(*SESSIONIZED_COLUMNS)
 
 
+def session_keys(spark: SparkSession, tables_dir: str, gap_seconds: int = 300, keep=()) -> DataFrame:
+    """Session columns of every shop event on a narrow projection (user, times, day, ``keep``),
+    for reports that show no raw payload: a much smaller shuffle than full rows."""
+    return session_keys_only(shop_events(spark, tables_dir), gap_seconds=gap_seconds, keep=keep)
+
+
 def timed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All shop events with their UTC instant, Seoul time and Seoul day."""
     return add_time_columns(shop_events(spark, tables_dir))
@@ -36,7 +42,7 @@ def sessionize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _step(spark: SparkSession, tables_dir: str, column: str) -> DataFrame:
-    return sessionized_events(spark, tables_dir).select("user_id", "event_time_kst", column)
+    return session_keys(spark, tables_dir).select("user_id", "event_time_kst", column)
 
 
 def previous_event_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +77,7 @@ def session_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four check columns of every published row: user, Seoul time, day and session id."""
-    return sessionized_events(spark, tables_dir).select("user_id", "event_time_kst", "event_date_kst", "generated_session_id")
+    return session_keys(spark, tables_dir).select("user_id", "event_time_kst", "event_date_kst", "generated_session_id")
 
 
 def to_local_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,12 +113,12 @@ def ordered_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_starts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per session id with its start time."""
-    return reports.fresh_session_starts(sessionized_events(spark, tables_dir))
+    return reports.fresh_session_starts(session_keys(spark, tables_dir))
 
 
 def weekly_sessions_job(spark: SparkSession, tables_dir: str, gap_seconds: int = 300) -> DataFrame:
     """Sessions per Seoul week in which they start, ascending."""
-    starts = reports.fresh_session_starts(sessionized_events(spark, tables_dir, gap_seconds))
+    starts = reports.fresh_session_starts(session_keys(spark, tables_dir, gap_seconds))
     return reports.weekly_sessions(starts).orderBy("week_start_kst")
 
 
@@ -123,7 +129,7 @@ def weekly_sessions_gap_21600_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def weekly_activity_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly active users and weekly sessions side by side, ascending by week."""
-    sessions = sessionized_events(spark, tables_dir)
+    sessions = session_keys(spark, tables_dir)
     return reports.weekly_activity(timed_events(spark, tables_dir), reports.fresh_session_starts(sessions))
 
 
@@ -134,27 +140,27 @@ def approx_weekly_active_users_job(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_weekly_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly sessions by start week estimated with HyperLogLog++."""
-    return reports.approx_weekly_sessions(sessionized_events(spark, tables_dir)).orderBy("week_start_kst")
+    return reports.approx_weekly_sessions(session_keys(spark, tables_dir)).orderBy("week_start_kst")
 
 
 def session_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per session: user, sequence, start, end, events, duration and days."""
-    return reports.session_summary(sessionized_events(spark, tables_dir))
+    return reports.session_summary(session_keys(spark, tables_dir))
 
 
 def boundary_crossing_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many sessions span more than one Seoul day or week."""
-    return reports.boundary_crossing_sessions(sessionized_events(spark, tables_dir))
+    return reports.boundary_crossing_sessions(session_keys(spark, tables_dir))
 
 
 def sessions_per_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session counts for several inactivity thresholds around and beyond 300 s."""
-    return reports.sessions_per_gap(sessionized_events(spark, tables_dir), GAP_THRESHOLDS)
+    return reports.sessions_per_gap(session_keys(spark, tables_dir), GAP_THRESHOLDS)
 
 
 def source_session_splits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source session id: rows, generated sessions and users it spans."""
-    return reports.source_session_splits(sessionized_events(spark, tables_dir))
+    return reports.source_session_splits(session_keys(spark, tables_dir, keep=("user_session",)))
 
 
 def affected_partitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +195,8 @@ def _sessions_of_first_users(spark: SparkSession, tables_dir: str, n: int) -> Da
 
 def first_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 rows by user and Seoul time with day and session id."""
-    return checks.first_events(_sessions_of_first_users(spark, tables_dir, 20), 20)
+    events = checks.rows_of_first_users(shop_events(spark, tables_dir), 20)
+    return checks.first_events(session_keys_only(events), 20)
 
 
 def session_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,4 +223,4 @@ def late_rows_by_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_size_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per start week in size bands."""
-    return reports.session_size_histogram(sessionized_events(spark, tables_dir))
+    return reports.session_size_histogram(session_keys(spark, tables_dir))
