@@ -204,7 +204,7 @@ def late_rows_by_file(events: DataFrame, source: str = "source_file") -> DataFra
     its own run replaces those earlier days too.
     """
     month = F.regexp_extract(F.col(source), r"([0-9]{4})_([0-9]{2})", 0)
-    month_start = F.to_date(F.concat(F.translate(month, "_", "-"), F.lit("-01")))
+    month_start = F.try_to_date(F.concat(F.translate(month, "_", "-"), F.lit("-01")), "yyyy-MM-dd")
     utc_day = F.to_date(utc_wall_clock("event_time"))
     late = F.coalesce(utc_day < month_start, F.lit(False))
     return events.groupBy(source).agg(
