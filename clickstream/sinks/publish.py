@@ -318,11 +318,10 @@ def _copy_to_backup(spark: SparkSession, layout: TableLayout, run_id: str, days:
     present = _live_days(spark, layout, days)
     live = read_published(spark, layout.root, layout.schema).where(F.col(DAY_COLUMN).isin(present))
     path = layout.backup(run_id)
-    if present:
+    if present or not append:
         # A file-to-file copy of whole days: the live files are already sized, so no rebalance.
+        # With no live day to save, a fresh run still overwrites the backup with an empty set.
         write_day_partitions(live, path, dynamic=append, rebalance=False)
-    elif not append:
-        _remove_own_folder(spark, path)
     now = int(time.time() * 1000)
     existed = {d: d in present for d in days}
     rows = [(d, e, now, run_id) for d, e in existed.items()]
