@@ -70,6 +70,13 @@ SESSION_COLUMNS = (
     "generated_session_id",
 )
 
+#: Optional input columns that continue a user's sessions from an earlier state.  Set on the
+#: user's first row (a copy of the last row already sessionized, say): ``SEQ_OFFSET`` is added
+#: to the running session count from that row on, and ``START_OVERRIDE`` is the start time of
+#: the session that row belongs to.  Null elsewhere.
+SEQ_OFFSET = "session_seq_offset"
+START_OVERRIDE = "session_start_override"
+
 # Bucket of rows without a time: they sort first in a user's order, so their bucket must too.
 _NULL_TIME_BUCKET = -(2**62)
 
@@ -160,9 +167,10 @@ def add_session_columns(
         raise ValueError("rows_per_bucket and max_split_users must be positive")
 
     base_columns = timed.columns
+    continued = SEQ_OFFSET in base_columns and START_OVERRIDE in base_columns
     timed = timed.withColumn(_S, F.unix_seconds(F.col(instant)))
     keyed = _assign_buckets(timed, user, rows_per_bucket, max_split_users)
-    carry = _bucket_carry(keyed, user, instant, local_time, gap_seconds)
+    carry = _bucket_carry(keyed, user, instant, local_time, gap_seconds, continued)
 
     rows = keyed.withColumn(_M, F.lit(1)).unionByName(carry, allowMissingColumns=True)
     order = [F.col(_M)] + [F.col(c).asc_nulls_first() for c in (instant, *tie_break)]
@@ -171,8 +179,13 @@ def add_session_columns(
 
     gap = F.col(_S) - F.lag(_S).over(w)
     is_new = F.coalesce(gap >= F.lit(gap_seconds), F.lit(True))
-    seq_step = F.when(F.col(_M) == 0, F.col(_CSEQ)).otherwise(is_new.cast("long"))
-    start_mark = F.when(F.col(_M) == 0, F.col(_CSTART)).when(is_new, F.col(local_time))
+    own_step = is_new.cast("long")
+    start_mark = F.when(F.col(_M) == 0, F.col(_CSTART))
+    if continued:
+        own_step = own_step + F.coalesce(F.col(SEQ_OFFSET), F.lit(0).cast("long"))
+        start_mark = start_mark.when(F.col(START_OVERRIDE).isNotNull(), F.col(START_OVERRIDE))
+    seq_step = F.when(F.col(_M) == 0, F.col(_CSEQ)).otherwise(own_step)
+    start_mark = start_mark.when(is_new, F.col(local_time))
 
     sessioned = rows.select(
         *base_columns,
@@ -231,24 +244,29 @@ def _assign_buckets(timed: DataFrame, user: str, rows_per_bucket: int, max_split
     return keyed.withColumn(_B, bucket)
 
 
-def _bucket_carry(keyed: DataFrame, user: str, instant: str, local_time: str, gap_seconds: int) -> DataFrame:
+def _bucket_carry(keyed: DataFrame, user: str, instant: str, local_time: str, gap_seconds: int,
+                  continued: bool = False) -> DataFrame:
     """One carry row per bucket of a split user, except its first bucket.
 
     The carry row holds the previous bucket's last event time (as ``_S`` and ``local_time``),
     the number of sessions started before the bucket and the latest session start before it.
     """
-    narrow = keyed.where(F.col(_W).isNotNull()).select(user, _B, _S, instant, local_time)
+    offset = F.coalesce(F.col(SEQ_OFFSET), F.lit(0).cast("long")) if continued else F.lit(0).cast("long")
+    start_value = F.coalesce(F.col(START_OVERRIDE), F.col(local_time)) if continued else F.col(local_time)
+    narrow = keyed.where(F.col(_W).isNotNull()).select(
+        user, _B, _S, instant, local_time, offset.alias("_offset"), start_value.alias("_start_value")
+    )
     wb = Window.partitionBy(user, _B).orderBy(F.col(instant).asc_nulls_first())
     has_prev_row = F.lag(F.lit(1)).over(wb).isNotNull()
     inner_start = has_prev_row & F.coalesce((F.col(_S) - F.lag(_S).over(wb)) >= F.lit(gap_seconds), F.lit(True))
-    flagged = narrow.select(user, _B, _S, instant, local_time, inner_start.alias("_inner"))
+    flagged = narrow.select(user, _B, _S, instant, local_time, "_offset", "_start_value", inner_start.alias("_inner"))
 
     summary = flagged.groupBy(user, _B).agg(
         F.min(_S).alias("_first_s"),
-        F.min_by(local_time, instant).alias("_first_local"),
+        F.min_by("_start_value", instant).alias("_first_local"),
         F.max(_S).alias("_last_s"),
         F.max_by(local_time, instant).alias("_last_local"),
-        F.count_if(F.col("_inner")).alias("_inner_starts"),
+        (F.count_if(F.col("_inner")) + F.sum("_offset")).alias("_inner_starts"),
         F.max_by(local_time, F.when(F.col("_inner"), F.col(instant))).alias("_last_inner_start"),
     )
 
@@ -282,3 +300,59 @@ def _bucket_carry(keyed: DataFrame, user: str, instant: str, local_time: str, ga
         F.col(_CSEQ),
         F.col(_CSTART),
     )
+
+
+def last_session_rows(sessions: DataFrame, user: str = "user_id", order: Sequence[str] | None = None) -> DataFrame:
+    """Per user, the last sessionized row in session order: the state to continue from.
+
+    A partial ``max_by`` aggregate, so a heavy user is combined map-side.
+    """
+    order = order or ("event_time_utc", *DEFAULT_TIE_BREAK, *STABLE_TIE_BREAK)
+    others = [c for c in sessions.columns if c != user]
+    key = F.struct(*[F.col(c) for c in order if c in sessions.columns])
+    return (
+        sessions.groupBy(user)
+        .agg(F.max_by(F.struct(*[F.col(c) for c in others]), key).alias("_last"))
+        .select(user, "_last.*")
+    )
+
+
+def continue_sessions(
+    events: DataFrame,
+    last_rows: DataFrame,
+    columns: Sequence[str],
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    zone: str = DEFAULT_ZONE,
+    user: str = "user_id",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    max_split_users: int = DEFAULT_MAX_SPLIT_USERS,
+) -> DataFrame:
+    """Sessionize raw ``events`` that all come after ``last_rows`` (one sessionized row per
+    user, see ``last_session_rows``), continuing each user's gaps, sequence and session start
+    from where those rows left off.  ``columns`` are the raw columns to carry.
+
+    Each last row joins the new events as the user's first row, carrying its sequence as an
+    offset and its session start as an override; it is dropped from the result.  No join
+    brings the state to the events, so a heavy user is still split by time.
+    """
+    carried = last_rows.select(
+        *columns,
+        (F.col("session_seq") - 1).alias(SEQ_OFFSET),
+        F.col("session_start_time_kst").alias(START_OVERRIDE),
+        F.lit(True).alias("_carried"),
+    )
+    fresh = events.select(
+        *columns,
+        F.lit(None).cast("long").alias(SEQ_OFFSET),
+        F.lit(None).cast("timestamp_ntz").alias(START_OVERRIDE),
+        F.lit(False).alias("_carried"),
+    )
+    out = sessionize(
+        fresh.unionByName(carried),
+        gap_seconds=gap_seconds,
+        zone=zone,
+        user=user,
+        rows_per_bucket=rows_per_bucket,
+        max_split_users=max_split_users,
+    )
+    return out.where(~F.col("_carried")).drop(SEQ_OFFSET, START_OVERRIDE, "_carried")

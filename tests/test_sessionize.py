@@ -194,3 +194,20 @@ def test_long_sequences_are_never_cut(spark):
     df = spark.createDataFrame([(1, 1234567)], "user_id bigint, s bigint")
     got = df.select(F.format_string("%06d", "s")).first()[0]
     assert got == "1234567"
+
+
+def test_continued_sessions_equal_one_pass(spark, data_root):
+    from clickstream.operators.sessionize import continue_sessions, last_session_rows
+    from clickstream.schema import RAW_COLUMNS
+
+    ev = spark.read.parquet(str(data_root / "odd" / "shop_events.parquet")).select(*RAW_COLUMNS)
+    whole = sessionize(ev)
+    cut = "2024-10-05 "
+    earlier = ev.where(F.col("event_time") < F.lit(cut))
+    later = ev.where(~(F.col("event_time") < F.lit(cut)))
+    for rows_per_bucket in (1_000_000, 30):
+        first = sessionize(earlier, rows_per_bucket=rows_per_bucket, max_split_users=1000)
+        rest = continue_sessions(later, last_session_rows(first), RAW_COLUMNS,
+                                 rows_per_bucket=rows_per_bucket, max_split_users=1000)
+        both = first.unionByName(rest)
+        assert both.exceptAll(whole).count() == 0 and whole.exceptAll(both).count() == 0
