@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the CSV jobs, over a view named ``event_csv_lines``.
+"""Independent SQL (DuckDB dialect) stating what the CSV jobs return, over a view named ``event_csv_lines``.
 
 Fields are cut with a regular expression -- a quoted field (a doubled quote inside stands
 for one quote) or a run of characters up to the next comma -- rather than a CSV parser.

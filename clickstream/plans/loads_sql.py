@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for loads whose resulting table can be stated directly.
+"""Independent SQL (DuckDB dialect) stating the tables some loads leave, for tests.
 
 A run sessionizes its own batch and replaces the days present in it, so a table built by
 the September file's run followed by the October file's run holds the October rows on

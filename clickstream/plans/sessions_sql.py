@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the session and report jobs, used as independent tests.
+"""Independent SQL (DuckDB dialect) stating what the session and report jobs return, for tests.
 
 Each constant runs over a view named ``shop_events`` and returns the same rows as the job
 of the same name.  The SQL is deliberately written differently from the Spark plan: one

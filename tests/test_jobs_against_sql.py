@@ -1,9 +1,9 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with an SQL statement of its result returns the same rows as DuckDB over the same tables."""
 
 import pytest
 
 from clickstream.plans import catalog_jobs, csv_files, csv_sql, loads, loads_sql, sessions, sessions_sql
-from tests import oracle
+from tests import duck_compare as compare
 
 PAIRS = {
     "sessionize": (sessions.sessionize_job, sessions_sql.SESSIONIZE_SQL),
@@ -73,9 +73,9 @@ def duck_by_folder(data_root):
 @pytest.mark.parametrize("folder,name", CASES)
 def test_job_matches_sql(spark, data_root, duck_by_folder, folder, name):
     tables = data_root / folder
-    con = duck_by_folder.setdefault(folder, oracle.duck(tables))
+    con = duck_by_folder.setdefault(folder, compare.duck(tables))
     job, sql = PAIRS[name]
-    ok, msg = oracle.same_bag(oracle.spark_rows(job(spark, str(tables))), oracle.duck_rows(con, sql))
+    ok, msg = compare.same_bag(compare.spark_rows(job(spark, str(tables))), compare.duck_rows(con, sql))
     assert ok, msg
 
 

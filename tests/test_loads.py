@@ -6,7 +6,7 @@ from clickstream.plans import loads
 from clickstream.plans.sessions_sql import sessionized_ctes
 from clickstream.sinks.publish import read_published, run_history
 from clickstream.workspace import new_work_dir
-from tests import oracle
+from tests import duck_compare as compare
 
 SAFE = re.compile(r"[A-Za-z0-9_-]+")
 
@@ -24,7 +24,7 @@ def expected_replay(con):
             f"WITH batch AS (SELECT * FROM shop_events WHERE source_file IN ({listed})), "
             + sessionized_ctes("batch") + " SELECT * FROM sessionized"
         )
-        rows = oracle.duck_rows(con, sql)
+        rows = compare.duck_rows(con, sql)
         by_day = {}
         for r in rows:
             by_day.setdefault(r[-1], []).append(r)
@@ -36,14 +36,14 @@ def expected_replay(con):
 def test_replay_matches_brute_force(spark, data_root):
     for folder in ("sf0.001", "odd"):
         tables = data_root / folder
-        con = oracle.duck(tables)
+        con = compare.duck(tables)
         expected_rows, expected_manifests = expected_replay(con)
         base = new_work_dir(spark, "replay_test")
         requests = spark.read.parquet(str(tables / "load_runs.parquet"))
         events = spark.read.parquet(str(tables / "shop_events.parquet"))
         outcomes = loads.replay_requests(events, requests, base)
         root = loads.resolve_table_path(base, requests.first()["output_path"])
-        ok, msg = oracle.same_bag(oracle.spark_rows(read_published(spark, root)), expected_rows)
+        ok, msg = compare.same_bag(compare.spark_rows(read_published(spark, root)), expected_rows)
         assert ok, msg
         history = {r["run_id"]: list(r["partitions"]) for r in run_history(spark, root).collect()}
         assert history == expected_manifests
@@ -59,7 +59,7 @@ def test_manifest_history_times_increase(spark, data_root):
 def test_csv_load_rejects_bad_times_and_accepts_good_files(spark, data_root):
     tables = str(data_root / "sf0.001")
     assert loads.load_csv_files_job(spark, tables).count() == 0
-    con = oracle.duck(data_root / "sf0.001")
+    con = compare.duck(data_root / "sf0.001")
     good_files = [r[0] for r in con.execute(
         "SELECT file_name FROM event_csv_lines WHERE line_no <> 1 AND line <> '' GROUP BY 1 "
         "HAVING count(*) FILTER (WHERE NOT regexp_matches(regexp_replace(split_part(line, ',', 1), ' UTC$', ''), "
@@ -77,7 +77,7 @@ def test_csv_load_rejects_bad_times_and_accepts_good_files(spark, data_root):
 def test_run_manifest_lists_all_days(spark, data_root):
     tables = str(data_root / "sf0.001")
     row = loads.run_manifest_job(spark, tables).first()
-    con = oracle.duck(data_root / "sf0.001")
+    con = compare.duck(data_root / "sf0.001")
     expected = [r[0] for r in con.execute(
         "SELECT DISTINCT strftime(try_strptime(regexp_replace(event_time, ' UTC$', ''), '%Y-%m-%d %H:%M:%S') "
         "+ INTERVAL 9 HOUR, '%Y-%m-%d') AS d FROM shop_events ORDER BY 1").fetchall()]

@@ -45,14 +45,14 @@ def result(df):
     return sorted(rows, key=str)
 
 
-def test_reference_sample(spark):
+def test_seven_row_shop_sample(spark):
     out = sessionize(raw_events(spark, SAMPLE))
     assert result(out) == sorted(SAMPLE_EXPECTED, key=str)
     days = sorted(r[0] for r in out.select("event_date_kst").collect())
     assert days == ["2019-10-01"] * 3 + ["2019-10-02"] * 3 + ["2019-11-01"]
 
 
-def test_reference_sample_split_into_buckets(spark):
+def test_seven_row_shop_sample_split_into_buckets(spark):
     out = sessionize(raw_events(spark, SAMPLE), rows_per_bucket=1, max_split_users=1000)
     assert result(out) == sorted(SAMPLE_EXPECTED, key=str)
 
@@ -105,7 +105,7 @@ def test_edge_case_weeks(spark):
 
 
 def brute_force(rows, gap):
-    """Sessions computed row by row in plain Python, as a reference."""
+    """Sessions computed row by row in plain Python, for comparison."""
     out = {}
     by_user = {}
     for i, (u, secs) in enumerate(rows):
