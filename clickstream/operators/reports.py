@@ -37,6 +37,11 @@ def weekly_active_users(events: DataFrame, day: str = "event_date_kst", user: st
     )
 
 
+def daily_active_users(events: DataFrame, day: str = "event_date_kst", user: str = "user_id") -> DataFrame:
+    """Distinct non-null users with an event on each local day, for days that have events."""
+    return events.groupBy(F.col(day)).agg(F.count_distinct(F.col(user)).alias("dau_by_user_id"))
+
+
 def session_starts(sessions: DataFrame) -> DataFrame:
     """One row per generated session id with its earliest start time.
 

@@ -224,3 +224,8 @@ def late_rows_by_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_size_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per start week in size bands."""
     return reports.session_size_histogram(session_keys(spark, tables_dir))
+
+
+def daily_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-null users per Seoul day, ascending: the daily companion of the weekly report."""
+    return reports.daily_active_users(timed_events(spark, tables_dir)).orderBy("event_date_kst")

@@ -231,3 +231,7 @@ SELECT CAST(date_trunc('week', CAST(st AS DATE)) AS DATE) AS week_start_kst,
             WHEN n BETWEEN 10 AND 49 THEN '10-49' ELSE '50+' END AS size_band,
        CAST(count(*) AS BIGINT) AS sessions
 FROM per_session GROUP BY 1, 2"""
+
+DAILY_ACTIVE_USERS_SQL = SESSIONIZED_WITH + """
+SELECT event_date_kst, CAST(count(DISTINCT user_id) AS BIGINT) AS dau_by_user_id
+FROM sessionized GROUP BY 1 ORDER BY 1"""

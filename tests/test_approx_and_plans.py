@@ -44,3 +44,12 @@ def test_day_filter_prunes_partitions(spark, data_root):
     plan = one_day._jdf.queryExecution().simpleString()
     assert "PartitionFilters: [isnotnull(event_date_kst" in plan
     assert one_day.count() > 0
+
+
+def test_full_rows_are_sorted_once_for_all_session_windows(spark, data_root):
+    df = sessions.sessionize_job(spark, str(data_root / "sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    full_row_sorts = [line for line in plan.splitlines() if "Sort [" in line and "_cs_marker" in line]
+    assert len(full_row_sorts) == 1
+    assert sum(1 for line in plan.splitlines() if line.strip().startswith("+- Window") or line.strip().startswith("Window")) >= 2

@@ -55,6 +55,7 @@ PAIRS = {
     "top_users_by_week": (sessions.top_users_by_week_job, sessions_sql.TOP_USERS_BY_WEEK_SQL),
     "late_rows_by_file": (sessions.late_rows_by_file_job, sessions_sql.LATE_ROWS_BY_FILE_SQL),
     "session_size_histogram": (sessions.session_size_histogram_job, sessions_sql.SESSION_SIZE_HISTOGRAM_SQL),
+    "daily_active_users": (sessions.daily_active_users_job, sessions_sql.DAILY_ACTIVE_USERS_SQL),
 }
 
 # The full list on the smallest scale; the session queries also on the odd copy (nulls, repeats).

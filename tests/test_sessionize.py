@@ -187,6 +187,11 @@ def test_session_invariants(spark, data_root):
     w = Window.partitionBy("generated_session_id")
     earliest = out.withColumn("_first", F.min("event_time_kst").over(w))
     assert earliest.where(F.col("session_start_time_kst") != F.col("_first")).count() == 0
+    # Weekly sessions by start week add up to the number of distinct session ids.
+    from clickstream.operators import reports
+
+    weekly = reports.weekly_sessions(reports.session_starts(out)).agg(F.sum("wau_by_generated_session_id")).first()[0]
+    assert weekly == out.select("generated_session_id").distinct().count()
     out.unpersist()
 
 
