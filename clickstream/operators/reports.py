@@ -179,26 +179,34 @@ def source_session_splits(sessions: DataFrame) -> DataFrame:
     )
 
 
-def top_users_by_week(events: DataFrame, k: int = 5, day: str = "event_date_kst", user: str = "user_id") -> DataFrame:
+#: Hash slices a week's users are ranked in before the final ranking of ``top_users_by_week``.
+TOP_USER_SLICES = 64
+
+
+def top_users_by_week(events: DataFrame, k: int = 5, day: str = "event_date_kst", user: str = "user_id",
+                      slices: int = TOP_USER_SLICES) -> DataFrame:
     """The ``k`` non-null users with the most events in each week and their share of the
     week's rows -- how automated clients show up.  Ties go to the smaller user id.
 
-    Events are first counted per (week, user) with a map-side partial aggregate; the ranking
-    window then runs over those counts (one row per user and week), never over raw events.
+    Events are counted per (week, user) with a map-side partial aggregate.  Ranking a whole
+    week in one window would put every active user of the week in one task, with only a few
+    weeks to spread over; instead each week's users are ranked within ``slices`` hash slices
+    and only each slice's top ``k`` go on to the final ranking, which is exact because a
+    week's top ``k`` are each in their slice's top ``k``.
     """
-    per_user = events.groupBy(week_start(day).alias("week_start_kst"), F.col(user)).agg(
-        F.count(F.lit(1)).alias("events")
-    )
-    week = Window.partitionBy("week_start_kst")
-    order = week.orderBy(F.col(user).isNull(), F.col("events").desc(), F.col(user).asc())
-    ranked = per_user.select(
-        "week_start_kst",
-        F.row_number().over(order).alias("rank"),
-        F.col(user),
-        "events",
-        (F.col("events") / F.sum("events").over(week)).alias("share_of_week"),
-    )
-    return ranked.where(F.col(user).isNotNull() & (F.col("rank") <= k))
+    per_user = events.where(F.col(user).isNotNull()).groupBy(
+        week_start(day).alias("week_start_kst"), F.col(user)
+    ).agg(F.count(F.lit(1)).alias("events"))
+    week_rows = events.groupBy(week_start(day).alias("week_start_kst")).agg(F.count(F.lit(1)).alias("_week_rows"))
+    ranking = [F.col("events").desc(), F.col(user).asc()]
+    sliced = per_user.withColumn("_slice", F.pmod(F.xxhash64(F.col(user)), F.lit(slices)))
+    in_slice = F.row_number().over(Window.partitionBy("week_start_kst", "_slice").orderBy(*ranking))
+    candidates = sliced.select("*", in_slice.alias("_slice_rank")).where(F.col("_slice_rank") <= k)
+    final = F.row_number().over(Window.partitionBy("week_start_kst").orderBy(*ranking))
+    ranked = candidates.select("week_start_kst", final.alias("rank"), F.col(user), "events").where(F.col("rank") <= k)
+    return ranked.join(week_rows, "week_start_kst").select(
+        "week_start_kst", "rank", F.col(user), "events", (F.col("events") / F.col("_week_rows")).alias("share_of_week")
+    )
 
 
 def late_rows_by_file(events: DataFrame, source: str = "source_file") -> DataFrame:

@@ -47,3 +47,11 @@ def test_duplicate_audit_counts_copies(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (2, None), (2, None), (3, "b")], "x int, y string")
     r = checks.duplicate_event_audit(df).first()
     assert (r["total_rows"], r["distinct_rows"], r["repeated_groups"], r["extra_copies"]) == (6, 3, 2, 3)
+
+
+def test_top_users_slicing_is_exact(spark, data_root):
+    events = add_time_columns(spark.read.parquet(str(data_root / "sf0.01" / "shop_events.parquet")))
+    one = reports.top_users_by_week(events, k=5, slices=1)
+    for slices in (2, 7):
+        many = reports.top_users_by_week(events, k=5, slices=slices)
+        assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
