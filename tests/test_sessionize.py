@@ -216,3 +216,31 @@ def test_continued_sessions_equal_one_pass(spark, data_root):
                                  rows_per_bucket=rows_per_bucket, max_split_users=1000)
         both = first.unionByName(rest)
         assert both.exceptAll(whole).count() == 0 and whole.exceptAll(both).count() == 0
+
+
+def _events_table_sessions(spark, data_root, folder, gap):
+    """Sessions of the shared event table (a UTC timestamp without zone, ties by event_id)."""
+    events = spark.read.parquet(str(data_root / folder / "events.parquet"))
+    timed = events.select(
+        "event_id", "user_id",
+        utc_instant("ts").alias("event_time_utc"),
+        to_local_time("ts").alias("event_time_kst"),
+    )
+    return add_session_columns(timed, gap_seconds=gap, tie_break=["event_id"])
+
+
+def _weekly(sessions):
+    from clickstream.operators import reports
+
+    rows = reports.weekly_sessions(reports.fresh_session_starts(sessions)).orderBy("week_start_kst").collect()
+    return [r[1] for r in rows]
+
+
+def test_published_counts_on_the_shared_event_table(spark, data_root):
+    # Weekly sessions for the five weeks from 2024-01-01, as published for this table.
+    assert _weekly(_events_table_sessions(spark, data_root, "sf0.001", 300)) == [230, 250, 231, 201, 78]
+    s = _events_table_sessions(spark, data_root, "sf0.01", 300)
+    assert _weekly(s) == [2210, 2310, 2300, 2305, 794]
+    assert s.where("is_new_session = 1").count() == 9919
+    assert _weekly(_events_table_sessions(spark, data_root, "sf0.01", 299)) == [2210, 2310, 2301, 2305, 794]
+    assert _weekly(_events_table_sessions(spark, data_root, "sf0.01", 21600)) == [1255, 1375, 1297, 1329, 469]
