@@ -87,8 +87,11 @@ def files_missing(events: DataFrame, files: Sequence[str], source: str = "source
 
 
 def resolve_table_path(base_dir: str, output_path: str) -> str:
-    """Where a logged output path lives: always below ``base_dir``, never outside it."""
-    return f"{base_dir.rstrip('/')}/{output_path.strip('/')}"
+    """Where a logged output path lives: always below ``base_dir``, never outside it
+    (a scheme, empty, ``.`` and ``..`` segments are dropped)."""
+    path = output_path.split("://", 1)[-1]
+    parts = [p for p in path.split("/") if p not in ("", ".", "..")]
+    return "/".join([base_dir.rstrip("/"), *parts])
 
 
 def replay_requests(events: DataFrame, requests: DataFrame, base_dir: str) -> list[RunOutcome]:

@@ -82,3 +82,9 @@ def test_run_manifest_lists_all_days(spark, data_root):
         "SELECT DISTINCT strftime(try_strptime(regexp_replace(event_time, ' UTC$', ''), '%Y-%m-%d %H:%M:%S') "
         "+ INTERVAL 9 HOUR, '%Y-%m-%d') AS d FROM shop_events ORDER BY 1").fetchall()]
     assert list(row["partitions"]) == expected
+
+
+def test_logged_output_paths_stay_below_the_base():
+    assert loads.resolve_table_path("/w/base", "warehouse/shop/t") == "/w/base/warehouse/shop/t"
+    assert loads.resolve_table_path("/w/base/", "/abs/../../t") == "/w/base/abs/t"
+    assert loads.resolve_table_path("/w/base", "s3://bucket/./t") == "/w/base/bucket/t"
