@@ -246,3 +246,18 @@ def session_size_histogram(sessions: DataFrame, bounds=SESSION_SIZE_BOUNDS) -> D
     return per_session.groupBy(week_start("_start").alias("week_start_kst"), label.alias("size_band")).agg(
         F.count(F.lit(1)).alias("sessions")
     )
+
+
+def session_duration_percentiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per start week: sessions, and the approximate median and 90th percentile of their
+    duration in seconds.
+
+    ``percentile_approx`` keeps a bounded sketch per week and task (rank error about
+    1 / ``accuracy``) instead of gathering every duration of a week into one task.
+    """
+    per_session = session_summary(sessions)
+    return per_session.groupBy(week_start("session_start_time_kst").alias("week_start_kst")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.percentile_approx("duration_seconds", 0.5, accuracy).alias("median_duration_seconds"),
+        F.percentile_approx("duration_seconds", 0.9, accuracy).alias("p90_duration_seconds"),
+    )

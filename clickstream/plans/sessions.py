@@ -229,3 +229,8 @@ def session_size_histogram_job(spark: SparkSession, tables_dir: str) -> DataFram
 def daily_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct non-null users per Seoul day, ascending: the daily companion of the weekly report."""
     return reports.daily_active_users(timed_events(spark, tables_dir)).orderBy("event_date_kst")
+
+
+def session_duration_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Seoul start week: sessions and the approximate median and 90th percentile duration."""
+    return reports.session_duration_percentiles(session_keys(spark, tables_dir)).orderBy("week_start_kst")

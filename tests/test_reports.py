@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from clickstream.functions.timecols import add_time_columns
+from clickstream.functions.timecols import add_time_columns, week_start
 from clickstream.operators import checks, reports
 from clickstream.operators.sessionize import sessionize
 from clickstream.schema import RAW_EVENTS
@@ -55,3 +55,23 @@ def test_top_users_slicing_is_exact(spark, data_root):
     for slices in (2, 7):
         many = reports.top_users_by_week(events, k=5, slices=slices)
         assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_duration_percentiles_are_close_to_exact(spark, data_root):
+    from clickstream.plans import sessions as jobs
+
+    tables = str(data_root / "sf0.01")
+    approx = {r["week_start_kst"]: r for r in jobs.session_duration_percentiles_job(spark, tables).collect()}
+    summary = reports.session_summary(jobs.session_keys(spark, tables))
+    exact = {}
+    for r in summary.select(week_start("session_start_time_kst").alias("w"), "duration_seconds").collect():
+        exact.setdefault(r["w"], []).append(r["duration_seconds"])
+    assert approx.keys() == exact.keys()
+    for week, values in exact.items():
+        values.sort()
+        n = len(values)
+        assert approx[week]["sessions"] == n
+        for q, col in ((0.5, "median_duration_seconds"), (0.9, "p90_duration_seconds")):
+            lo = values[max(0, int(n * q) - 2)]
+            hi = values[min(n - 1, int(n * q) + 2)]
+            assert lo <= approx[week][col] <= hi
