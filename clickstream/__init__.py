@@ -17,7 +17,13 @@ from clickstream.functions.timecols import (
     utc_wall_clock,
     week_start,
 )
-from clickstream.operators.sessionize import sessionize
+from clickstream.operators.sessionize import (
+    add_session_columns,
+    continue_sessions,
+    last_session_rows,
+    session_keys_only,
+    sessionize,
+)
 
 __all__ = [
     "RAW_EVENTS",
@@ -31,4 +37,8 @@ __all__ = [
     "utc_wall_clock",
     "week_start",
     "sessionize",
+    "add_session_columns",
+    "continue_sessions",
+    "last_session_rows",
+    "session_keys_only",
 ]
