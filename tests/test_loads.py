@@ -88,3 +88,22 @@ def test_logged_output_paths_stay_below_the_base():
     assert loads.resolve_table_path("/w/base", "warehouse/shop/t") == "/w/base/warehouse/shop/t"
     assert loads.resolve_table_path("/w/base/", "/abs/../../t") == "/w/base/abs/t"
     assert loads.resolve_table_path("/w/base", "s3://bucket/./t") == "/w/base/bucket/t"
+
+
+def test_reload_backs_up_the_first_table_and_keeps_one_manifest_per_run(spark, data_root):
+    from clickstream.sinks.publish import backup_rows
+
+    events = spark.read.parquet(str(data_root / "sf0.001" / "shop_events.parquet"))
+    root = new_work_dir(spark, "reload_test")
+    loads.load_events(events, root, "run_a")
+    first = read_published(spark, root).cache()
+    first.count()
+    loads.load_events(events, root, "run_b")
+    loads.load_events(events, root, "run_a")
+    saved = backup_rows(spark, root, "run_b")
+    assert saved.exceptAll(first).count() == 0 and first.exceptAll(saved).count() == 0
+    after = read_published(spark, root)
+    assert after.exceptAll(first).count() == 0 and first.exceptAll(after).count() == 0
+    manifests = {r["run_id"]: list(r["partitions"]) for r in run_history(spark, root).collect()}
+    assert set(manifests) == {"run_a", "run_b"} and manifests["run_a"] == manifests["run_b"]
+    first.unpersist()
