@@ -107,3 +107,19 @@ def test_reload_backs_up_the_first_table_and_keeps_one_manifest_per_run(spark, d
     manifests = {r["run_id"]: list(r["partitions"]) for r in run_history(spark, root).collect()}
     assert set(manifests) == {"run_a", "run_b"} and manifests["run_a"] == manifests["run_b"]
     first.unpersist()
+
+
+def test_rejected_csv_batch_names_its_bad_rows_and_leaves_nothing(spark, data_root):
+    import os
+
+    import pytest
+
+    from clickstream.sinks.publish import MissingDayError, TableLayout
+
+    lines = spark.read.parquet(str(data_root / "sf0.001" / "event_csv_lines.parquet"))
+    root = new_work_dir(spark, "csv_reject_test")
+    with pytest.raises(MissingDayError) as err:
+        loads.load_csv_batch(lines, root, "csv_run")
+    assert err.value.bad_rows > 0 and str(err.value.bad_rows) in str(err.value)
+    assert not os.path.exists(TableLayout(root.removeprefix("file:")).staging("csv_run"))
+    assert read_published(spark, root).count() == 0
