@@ -180,3 +180,13 @@ def test_new_days_need_recovery(spark, table):
 def test_written_files_are_snappy_parquet(spark, table):
     files = [f for d, _, fs in os.walk(table) if "/_" not in d for f in fs if f.endswith(".parquet")]
     assert files and all(".snappy." in f for f in files)
+
+
+def test_registering_an_existing_name_changes_nothing(spark, table, tmp_path):
+    name = "publish_test_db.kept"
+    catalog.register_table(spark, table, name, schema=SCHEMA)
+    catalog.register_table(spark, str(tmp_path / "elsewhere"), name, schema=SCHEMA)
+    location = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r["col_name"] == "Location"][0]
+    assert location["data_type"].rstrip("/").endswith("table")
+    catalog.drop_table(spark, name)
+    assert rows(spark, table) == sorted(START)
