@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstream.llm.language import train_language
+from clickstream.llm.near_duplicates import near_duplicates
 from clickstream.llm.quality import GOOD_SCORE, train_quality
 from clickstream.llm.samples import is_held_out
 from clickstream.llm.toxicity import TOXIC_SCORE, train_toxicity
@@ -37,3 +38,9 @@ def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = is_held_out(F.col("doc_id"))
     found = train_language(documents.where(~held_out)).predict(F.col("text"))
     return documents.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of 4-word shingles are at least 80 percent alike; the first of each is kept."""
+    found = near_duplicates(table(spark, tables_dir, "documents"), words_per_shingle=4)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
