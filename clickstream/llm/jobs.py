@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstream.llm.byte_pairs import BytePairs
 from clickstream.llm.language import train_language
 from clickstream.llm.near_duplicates import near_duplicates
 from clickstream.llm.quality import GOOD_SCORE, train_quality
@@ -44,3 +48,18 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of 4-word shingles are at least 80 percent alike; the first of each is kept."""
     found = near_duplicates(table(spark, tables_dir, "documents"), words_per_shingle=4)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def byte_pair_tokens_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's tokens and of the text decoded from them.
+
+    ``tokenizer_dir`` holds the vocabulary file; by default the environment variable TOKENIZER_DIR names it.
+    """
+    model = BytePairs.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = table(spark, tables_dir, "documents").select("doc_id", model.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(model.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
