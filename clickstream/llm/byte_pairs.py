@@ -15,6 +15,7 @@ import heapq
 import json
 import re
 from dataclasses import dataclass
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -40,6 +41,14 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printing} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+class _Numbers(dict):
+    """Numbers its keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 @dataclass(frozen=True)
 class BytePairs:
     byte_ids: np.ndarray
@@ -102,7 +111,8 @@ class BytePairs:
             rank = heapq.heappop(active)
             left, right, merged = self.merges[rank]
             found = positions_of.pop(rank)
-            at = np.unique(np.concatenate(found)) if len(found) > 1 else found[0]
+            at = np.sort(np.concatenate(found))
+            at = at[np.diff(at, prepend=-1) > 0]
             at = at[(symbols[at] == left) & (after[at] >= 0)]
             at = at[symbols[after[at]] == right]
             if left == right and len(at) > 1:  # in a run such as aaa, take every second pair from its start
@@ -116,48 +126,51 @@ class BytePairs:
             symbols[at], symbols[gone], after[at] = merged, -1, following
             before[following[following >= 0]] = at[following >= 0]
             preceding = before[at]
-            enter(np.unique(np.concatenate([preceding[preceding >= 0], at[following >= 0]])))
+            enter(np.concatenate([preceding[preceding >= 0], at[following >= 0]]))
         alive = symbols >= 0
         return symbols[alive], np.concatenate([[0], np.cumsum(alive)])[offsets]
 
     def encode(self, text: Column) -> Column:
         """Token ids of each whole text, as an array column."""
-        numbers: dict[str, int] = {}  # of the chunks met so far in this task
-        tokens = [pa.array([], pa.list_(pa.int32()))]
+        numbers = _Numbers()  # of the chunks met so far in this task
+        tokens = pa.array([], pa.list_(pa.int32()))  # of each chunk, by its number
         splitter = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
-        def learn(chunks: list[str]) -> None:
-            pieces: dict[str, int] = {}
-            parts = [[pieces.setdefault(p, len(pieces)) for p in PIECE.findall(chunk)] for chunk in chunks]
-            ids, offsets = self.encode_pieces([p.encode("utf-8", "surrogatepass") for p in pieces])
+        def chunks_of(text: str) -> list[str]:
+            if splitter and any(s in text for s in self.special):
+                return [c for part in splitter.split(text) for c in ([part] if part in self.special else _CHUNK.findall(part))]
+            return _CHUNK.findall(text)
+
+        def learn(chunks: list[str]) -> pa.Array:
+            pieces, numbered, ends = _Numbers(), [], [0]
+            for chunk in chunks:
+                if chunk.isalpha() or chunk[0] == " " and chunk[1:].isalpha():
+                    numbered.append(pieces[chunk])  # letters alone are one piece
+                else:
+                    numbered.extend(map(pieces.__getitem__, [chunk] if chunk in self.special else PIECE.findall(chunk)))
+                ends.append(len(numbered))
+            ids, offsets = self.encode_pieces([b"" if p in self.special else p.encode() for p in pieces])
             encoded = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
-            taken = encoded.take(pa.array([p for part in parts for p in part], pa.int32()))
-            ends = taken.offsets.to_numpy()[np.cumsum([0, *map(len, parts)])]
-            tokens.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), taken.values))
-            numbers.update(zip(chunks, range(len(numbers), len(numbers) + len(chunks)), strict=True))
+            special = [k for k, p in enumerate(pieces) if p in self.special] if splitter else []
+            if special:
+                own = pa.array([[self.special[p]] for p in pieces if p in self.special], encoded.type)
+                where = np.arange(len(pieces))
+                where[special] = len(pieces) + np.arange(len(special))
+                encoded = pa.concat_arrays([encoded, own]).take(pa.array(where))
+            taken = encoded.take(pa.array(numbered, pa.int32()))
+            return pa.ListArray.from_arrays(pa.array(taken.offsets.to_numpy()[ends], pa.int32()), taken.values)
 
         def encode_block(texts: list[str]) -> pa.Array:
+            nonlocal tokens
             if len(numbers) > _MAX_CACHED:
                 numbers.clear()
-                tokens[:] = [pa.array([], pa.list_(pa.int32()))]
-            chunks, ends = [], [0]
-            for t in texts:
-                if splitter and any(s in t for s in self.special):
-                    for part in splitter.split(t):
-                        chunks.extend([part] if part in self.special else _CHUNK.findall(part))
-                else:
-                    chunks.extend(_CHUNK.findall(t))
-                ends.append(len(chunks))
-            new = [c for c in dict.fromkeys(chunks) if c not in numbers]
-            learn([c for c in new if c not in self.special])
-            for c in new:
-                if c in self.special:
-                    numbers[c] = len(numbers)
-                    tokens.append(pa.array([[self.special[c]]], pa.list_(pa.int32())))
-            if len(tokens) > 1:
-                tokens[:] = [pa.concat_arrays(tokens)]
-            taken = tokens[0].take(pa.array(np.fromiter(map(numbers.__getitem__, chunks), np.int64, len(chunks))))
-            return pa.ListArray.from_arrays(pa.array(taken.offsets.to_numpy()[ends], pa.int32()), taken.values)
+                tokens = tokens[:0]
+            known = len(numbers)
+            found = [np.fromiter(map(numbers.__getitem__, chunks_of(t)), np.int32) for t in texts]
+            if len(numbers) > known:
+                tokens = pa.concat_arrays([tokens, learn(list(islice(numbers, known, None)))])
+            taken = tokens.take(pa.array(np.concatenate(found)))
+            return pa.ListArray.from_arrays(pa.array(taken.offsets.to_numpy()[np.cumsum([0, *map(len, found)])], pa.int32()), taken.values)
 
         @F.arrow_udf("array<int>")
         def encoded(texts: pa.Array) -> pa.Array:
