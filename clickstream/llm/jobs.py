@@ -13,7 +13,9 @@ from clickstream.llm.language import train_language
 from clickstream.llm.near_duplicates import near_duplicates
 from clickstream.llm.quality import GOOD_SCORE, train_quality
 from clickstream.llm.samples import is_held_out
+from clickstream.llm.secret_scan import BASE_RULES, with_secrets
 from clickstream.llm.toxicity import TOXIC_SCORE, train_toxicity
+from clickstream.llm.vector_search import nearest_neighbours
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +65,17 @@ def byte_pair_tokens_job(spark: SparkSession, tables_dir: str, tokenizer_dir: st
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(model.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the base kinds, a digest of their spans, and all spans."""
+    found = with_secrets(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("secrets", lambda s: s["order"] < len(BASE_RULES))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("document.doc_id", *[count(r.kind) for r in BASE_RULES], F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+
+
+def nearest_neighbours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest other vectors of every hundredth embedding."""
+    return nearest_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
