@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstream.llm.byte_pairs import BytePairs
+from clickstream.llm.decontamination import benchmark_matches
 from clickstream.llm.language import train_language
+from clickstream.llm.license_scan import license_notices
 from clickstream.llm.near_duplicates import near_duplicates
 from clickstream.llm.quality import GOOD_SCORE, train_quality
 from clickstream.llm.samples import is_held_out
@@ -79,3 +81,13 @@ def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_neighbours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 nearest other vectors of every hundredth embedding."""
     return nearest_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold at least half of a benchmark item, in any order, with the matching passages."""
+    return benchmark_matches(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def license_notices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return license_notices(table(spark, tables_dir, "documents"))
