@@ -30,8 +30,8 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _SPACES = "\t-\r \x85\xa0  -     　"
 #: Coarser pieces, at white space only; no piece of PIECE crosses their borders.
 _CHUNK = re.compile(f" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
-_BLOCK_CHARS = 8_000_000
-_MAX_CACHED = 400_000
+_BLOCK_CHARS = 5_000_000
+_MAX_CACHED = 300_000
 
 
 def _byte_letters() -> dict[str, int]:

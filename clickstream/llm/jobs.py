@@ -14,6 +14,7 @@ from clickstream.llm.language import train_language
 from clickstream.llm.license_scan import license_notices
 from clickstream.llm.near_duplicates import near_duplicates
 from clickstream.llm.quality import GOOD_SCORE, train_quality
+from clickstream.llm.repeated_passages import RepeatIndex
 from clickstream.llm.samples import is_held_out
 from clickstream.llm.secret_scan import BASE_RULES, with_secrets
 from clickstream.llm.toxicity import TOXIC_SCORE, train_toxicity
@@ -91,3 +92,15 @@ def benchmark_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return license_notices(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occur earlier, as sizes and a digest.
+
+    The table is one delivery, so it is one batch of the index.
+    """
+    found = RepeatIndex().remove_repeats(table(spark, tables_dir, "documents"), keep=False)
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
