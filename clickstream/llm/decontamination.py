@@ -20,14 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstream.llm.textbytes import byte_powers, mix, prefix_hashes, span_hashes, text_blocks, word_spans
+from clickstream.llm.textbytes import byte_powers, lower_case, mix, prefix_hashes, span_hashes, text_blocks, word_spans
 
 SEED_WORDS = 5
 BLOCK_CHARACTERS = 20_000_000
 MATCHES = "doc_id long, item_id long, coverage double, tiles array<struct<item_word: int, document_word: int, words: int>>"
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
@@ -35,7 +33,7 @@ _IN_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] =
 def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and starts of the words in a block of texts, and the offsets of each text's words."""
     starts, ends, words = word_spans(data, offsets, _IN_WORD[data])
-    return span_hashes(prefix_hashes(_LOWER[data]), starts, ends), starts, words
+    return span_hashes(prefix_hashes(lower_case(data)), starts, ends), starts, words
 
 
 def text_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

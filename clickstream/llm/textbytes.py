@@ -20,6 +20,9 @@ BLOCK_BYTES = 1 << 20
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _BYTE_CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = np.ones(1, np.uint64)
@@ -41,6 +44,14 @@ def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple
         row = end
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with the capitals of ASCII and Latin-1 in lower case."""
+    lower = _LOWER[data]
+    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)) + 1
+    lower[accented] += 0x20
+    return lower
+
+
 def byte_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of an odd multiplier modulo 2**64, and their inverses."""
     global _powers, _inverses

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from clickstream.llm.boosted_trees import BoostedTrees, fit_boosted_trees, fit_isotonic
 from clickstream.llm.quality import feature_column
 from clickstream.llm.samples import bounded_sample
-from clickstream.llm.textbytes import IS_SPACE, per_text, text_blocks, word_spans
+from clickstream.llm.textbytes import IS_SPACE, lower_case, per_text, text_blocks, word_spans
 
 #: A probability of at least this marks a toxic text.
 TOXIC_SCORE = 0.3
@@ -37,7 +37,6 @@ SECOND_PERSON = (
 ).split()
 
 _FOLDED = np.arange(256, dtype=np.uint8)
-_FOLDED[65:91] += 32
 for _looks, _letter in ("0o", "1i", "3e", "4a", "5s", "7t", "@a", "$s"):
     _FOLDED[ord(_looks)] = ord(_letter)
 _IN_WORD = np.zeros(256, bool)
@@ -61,9 +60,7 @@ def _stem_of(packed: np.ndarray, length: int) -> np.ndarray:
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    folded = _FOLDED[data]
-    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
-    folded[accented] += 0x20  # capital letters of Latin-1
+    folded = _FOLDED[lower_case(data)]
     starts, ends, words = word_spans(data, offsets, _IN_WORD[data])
     return starts, ends, words, _first_bytes(folded, starts, ends)
 
