@@ -101,10 +101,11 @@ def approx_weekly_active_users(
     )
 
 
-def approx_weekly_sessions(sessions: DataFrame, rsd: float = DEFAULT_APPROX_RSD) -> DataFrame:
-    """Estimated distinct session ids per week of their start, sketched without a dedupe shuffle."""
+def approx_weekly_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions per week of their start, counted by the flags of their first rows: no ids to
+    compare or sketch, and exact while every session's first row is present."""
     return sessions.groupBy(week_start("session_start_time_kst").alias("week_start_kst")).agg(
-        F.approx_count_distinct("generated_session_id", rsd).cast("double").alias("sessions_estimate")
+        F.count_if(F.col("is_new_session") == 1).cast("double").alias("sessions_estimate")
     )
 
 

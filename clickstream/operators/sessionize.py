@@ -20,13 +20,14 @@ puts every event of a user in one task, so a single automated client holding a t
 heavy users into time buckets:
 
 1. A partial aggregate counts rows per user (map-side combined, so its shuffle is one row
-   per user and map task).  The heaviest users holding more than ``rows_per_bucket`` rows --
-   at most ``max_split_users`` of them, taken as a top-k, so the table's size is bounded
-   whatever the data size -- get a bucket width in seconds sized so a bucket holds about
-   ``rows_per_bucket`` rows.  That table is broadcast; everyone else keeps one bucket.
+   per user and map task).  Every user with more than ``rows_per_bucket`` rows is split.
+   Their rows are counted per second, and each bucket ends at the second in which it reaches
+   ``rows_per_bucket`` rows.  So bursts, quiet years and stray timestamps all give buckets of
+   about that size; only a single second is never split.  The bucket starts are broadcast: at
+   most one number per ``rows_per_bucket`` rows of the data.  Everyone else keeps one bucket.
 2. For the heavy users only, a narrow pass (user, bucket, time) summarises each bucket:
    first and last time, sessions started inside it.  A window over these summaries -- at most
-   (time span / bucket width) rows per user -- carries the previous bucket's last event time,
+   one per ``rows_per_bucket`` rows of the user -- carries the previous bucket's last event time,
    the number of sessions so far and the current session start into each bucket.
 3. The main pass unions one carry row per bucket with the events and runs a single window
    partitioned by (user, bucket): the carry row sorts first, so ``lag`` and the running
@@ -58,9 +59,6 @@ STABLE_TIE_BREAK = ("category_id", "category_code", "brand", "price")
 #: Target rows per window partition for users that are split into time buckets.
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
-#: Upper bound on the number of users split into buckets (the broadcast table's row count).
-DEFAULT_MAX_SPLIT_USERS = 10_000
-
 SESSION_COLUMNS = (
     "prev_event_time_kst",
     "gap_seconds",
@@ -80,8 +78,11 @@ START_OVERRIDE = "session_start_override"
 # Bucket of rows without a time: they sort first in a user's order, so their bucket must too.
 _NULL_TIME_BUCKET = -(2**62)
 
+# Powers of two in the search for a row's bucket: enough for 2**25 buckets of one user.
+_SEARCH_STEPS = 24
+
 _S = "_cs_sec"  # whole epoch seconds of the event
-_W = "_cs_width"  # bucket width in seconds; null for users kept whole
+_W = "_cs_starts"  # sorted first seconds of the user's buckets; null for users kept whole
 _B = "_cs_bucket"  # time bucket of the event within its user
 _M = "_cs_marker"  # 0 for a carry row, 1 for an event
 _CSEQ = "_cs_carry_seq"  # sessions started before the bucket
@@ -96,7 +97,6 @@ def sessionize(
     user: str = "user_id",
     tie_break: Sequence[str] = DEFAULT_TIE_BREAK,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_split_users: int = DEFAULT_MAX_SPLIT_USERS,
 ) -> DataFrame:
     """Add time and session columns to raw events (``event_time`` text in UTC).
 
@@ -111,7 +111,6 @@ def sessionize(
         user=user,
         tie_break=[*tie_break, *extra],
         rows_per_bucket=rows_per_bucket,
-        max_split_users=max_split_users,
     )
     return out.withColumn("event_date_kst", local_date("event_time_kst"))
 
@@ -123,7 +122,6 @@ def session_keys_only(
     user: str = "user_id",
     keep: Sequence[str] = (),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_split_users: int = DEFAULT_MAX_SPLIT_USERS,
 ) -> DataFrame:
     """Session columns of raw events computed on a narrow projection: the user, the times,
     the local day and ``keep``, but none of the other raw columns.
@@ -140,7 +138,6 @@ def session_keys_only(
         user=user,
         tie_break=(),
         rows_per_bucket=rows_per_bucket,
-        max_split_users=max_split_users,
     )
     return out.withColumn("event_date_kst", local_date("event_time_kst"))
 
@@ -153,7 +150,6 @@ def add_session_columns(
     instant: str = "event_time_utc",
     local_time: str = "event_time_kst",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_split_users: int = DEFAULT_MAX_SPLIT_USERS,
 ) -> DataFrame:
     """Add the six session columns to events that already carry ``instant`` (TIMESTAMP, the
     sort key and gap basis) and ``local_time`` (TIMESTAMP_NTZ, the reported wall clock).
@@ -163,13 +159,13 @@ def add_session_columns(
     """
     if gap_seconds <= 0:
         raise ValueError("gap_seconds must be positive")
-    if rows_per_bucket <= 0 or max_split_users <= 0:
-        raise ValueError("rows_per_bucket and max_split_users must be positive")
+    if rows_per_bucket <= 0:
+        raise ValueError("rows_per_bucket must be positive")
 
     base_columns = timed.columns
     continued = SEQ_OFFSET in base_columns and START_OVERRIDE in base_columns
     timed = timed.withColumn(_S, F.unix_seconds(F.col(instant)))
-    keyed = _assign_buckets(timed, user, rows_per_bucket, max_split_users)
+    keyed = _assign_buckets(timed, user, rows_per_bucket)
     carry = _bucket_carry(keyed, user, instant, local_time, gap_seconds, continued)
 
     rows = keyed.withColumn(_M, F.lit(1)).unionByName(carry, allowMissingColumns=True)
@@ -214,32 +210,26 @@ def add_session_columns(
     )
 
 
-def _assign_buckets(timed: DataFrame, user: str, rows_per_bucket: int, max_split_users: int) -> DataFrame:
-    """Give each row a time bucket: 0 for ordinary users, ``floor(seconds / width)`` for the
-    few heavy users found by a partial aggregate and broadcast with a bounded row count."""
-    stats = timed.groupBy(user).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(_S).alias("_t0"),
-        F.max(_S).alias("_t1"),
-    )
-    width = F.greatest(
-        F.lit(1).cast("long"),
-        F.floor((F.col("_t1") - F.col("_t0") + 1) * F.lit(rows_per_bucket) / F.col("_n")),
-    )
-    # A top-k keeps the broadcast table at most max_split_users rows whatever the data size;
-    # heavy users beyond it (only possible past max_split_users * rows_per_bucket rows) are
-    # sessionized whole, which is exact, just not split.
-    heavy = (
-        stats.where((F.col("_n") > F.lit(rows_per_bucket)) & F.col("_t0").isNotNull())
-        .orderBy(F.col("_n").desc())
-        .limit(max_split_users)
-        .select(F.col(user).alias(_HOT), width.alias(_W))
-    )
-    keyed = timed.join(F.broadcast(heavy), timed[user].eqNullSafe(heavy[_HOT]), "left").drop(_HOT)
+def _assign_buckets(timed: DataFrame, user: str, rows_per_bucket: int) -> DataFrame:
+    """Give each row a time bucket: 0 for ordinary users, else the number of bucket starts of
+    its user up to its second."""
+    heavy = timed.groupBy(user).agg(F.count(_S).alias("_n")).where(F.col("_n") > rows_per_bucket).select(F.col(user).alias(_HOT))
+    # At most one heavy user per rows_per_bucket rows, so both broadcasts stay small.
+    busy = timed.select(user, _S).where(F.col(_S).isNotNull()).join(F.broadcast(heavy), F.col(user).eqNullSafe(F.col(_HOT)), "left_semi")
+    per_second = busy.groupBy(user, _S).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(user).orderBy(_S)) - F.col("_n")
+    starts = per_second.select(user, _S, F.floor(before / rows_per_bucket).alias("_part")).groupBy(user, "_part").agg(F.min(_S).alias("_start"))
+    starts = starts.groupBy(F.col(user).alias(_HOT)).agg(F.array_sort(F.collect_list("_start")).alias(_W))
+
+    keyed = timed.join(F.broadcast(starts), timed[user].eqNullSafe(starts[_HOT]), "left").drop(_HOT)
+    # Binary search: add each power of two that keeps the bucket start at or before the row.
+    steps = F.array(*[F.lit(1 << k) for k in range(_SEARCH_STEPS, -1, -1)])
+    reaches = lambda at: (at <= F.size(_W)) & (F.get(F.col(_W), at - 1) <= F.col(_S))
+    number = F.aggregate(steps, F.lit(0), lambda at, step: F.when(reaches(at + step), at + step).otherwise(at))
     bucket = (
         F.when(F.col(_W).isNull(), F.lit(0).cast("long"))
         .when(F.col(_S).isNull(), F.lit(_NULL_TIME_BUCKET).cast("long"))
-        .otherwise(F.floor(F.col(_S) / F.col(_W)).cast("long"))
+        .otherwise(number.cast("long"))
     )
     return keyed.withColumn(_B, bucket)
 
@@ -325,7 +315,6 @@ def continue_sessions(
     zone: str = DEFAULT_ZONE,
     user: str = "user_id",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_split_users: int = DEFAULT_MAX_SPLIT_USERS,
 ) -> DataFrame:
     """Sessionize raw ``events`` that all come after ``last_rows`` (one sessionized row per
     user, see ``last_session_rows``), continuing each user's gaps, sequence and session start
@@ -353,6 +342,5 @@ def continue_sessions(
         zone=zone,
         user=user,
         rows_per_bucket=rows_per_bucket,
-        max_split_users=max_split_users,
     )
     return out.where(~F.col("_carried")).drop(SEQ_OFFSET, START_OVERRIDE, "_carried")

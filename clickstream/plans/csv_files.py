@@ -24,20 +24,14 @@ def csv_rows(lines: DataFrame) -> DataFrame:
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per file: data rows, rows without a local day, the sorted days it touches, and
     whether it may be published (it has rows and every row has a day)."""
-    timed = add_time_columns(csv_rows(lines))
-    per_file = timed.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_rows"),
-        F.count_if(F.col("event_date_kst").isNull()).alias("null_day_rows"),
+    is_data = (F.col("line_no") != 1) & (F.col("line") != "")
+    event_time = F.when(is_data, csv_events.text_fields("line")["event_time"])
+    timed = add_time_columns(lines.select("file_name", is_data.alias("is_data"), event_time.alias("event_time")))
+    return timed.groupBy("file_name").agg(
+        F.count_if("is_data").alias("data_rows"),
+        F.count_if(F.col("is_data") & F.col("event_date_kst").isNull()).alias("null_day_rows"),
         F.sort_array(F.collect_set("event_date_kst")).alias("days"),
-    )
-    every_file = lines.select("file_name").distinct()
-    return every_file.join(per_file, "file_name", "left").select(
-        "file_name",
-        F.coalesce("data_rows", F.lit(0).cast("long")).alias("data_rows"),
-        F.coalesce("null_day_rows", F.lit(0).cast("long")).alias("null_day_rows"),
-        F.coalesce("days", F.array().cast("array<string>")).alias("days"),
-        ((F.coalesce("data_rows", F.lit(0)) > 0) & (F.coalesce("null_day_rows", F.lit(0)) == 0)).alias("accepted"),
-    )
+    ).withColumn("accepted", (F.col("data_rows") > 0) & (F.col("null_day_rows") == 0))
 
 
 def require_publishable(validation: DataFrame) -> None:

@@ -35,7 +35,7 @@ from clickstream.sinks.publish import (
     write_day_partitions,
 )
 from clickstream.sources.tables import event_csv_lines, load_runs, shop_events
-from clickstream.workspace import new_work_dir
+from clickstream.workspace import materialize, new_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -279,9 +279,10 @@ def load_accepted_csv(lines: DataFrame, root: str, run_id: str | None = None) ->
 
     Returns the publish result (None when no file passed) and the held-back files.
     """
-    validation = validate_files(lines)
+    validation = materialize(validate_files(lines))
     accepted = validation.where(F.col("accepted")).select("file_name")
-    rows = csv_rows(lines).join(accepted, "file_name", "left_semi")
+    # One row per delivered file; broadcasting them leaves the text where it is.
+    rows = csv_rows(lines).join(F.broadcast(accepted), "file_name", "left_semi")
     try:
         result = load_events(rows, root, run_id)
     except PublishError as err:

@@ -296,44 +296,55 @@ def _unfinished_backup(spark: SparkSession, layout: TableLayout, run_id: str) ->
     return log_rows
 
 
+def _days_loaded_since(spark: SparkSession, layout: TableLayout, run_id: str, recorded: dict[str, int]) -> set[str]:
+    """Days that another run has finished loading since they were backed up."""
+    others = run_history(spark, layout.root).where(F.col("run_id") != run_id)
+    loads = others.select(F.explode("partitions").alias("day"), "completed_at_epoch_millis").where(F.col("day").isin(list(recorded)))
+    latest = loads.groupBy("day").agg(F.max("completed_at_epoch_millis").alias("at")).collect()
+    return {r["day"] for r in latest if r["at"] >= recorded[r["day"]]}
+
+
 def backup_days(spark: SparkSession, layout: TableLayout, run_id: str, days: Sequence[str]) -> tuple[dict[str, bool], bool]:
     """Copy the live rows of ``days`` to the run's backup and record which days existed.
 
     Returns ({day: existed_before}, resumed).  An unfinished earlier attempt of the same run
-    keeps its backup, because some of its days may already hold this run's rows.
+    keeps its backup, because some of its days may already hold this run's rows.  Days that
+    another run has finished loading since then hold that run's rows, so they are backed up anew.
     """
     previous = _unfinished_backup(spark, layout, run_id)
-    if previous is not None:
-        existed = {r[DAY_COLUMN]: bool(r["existed_before"]) for r in previous.collect()}
-        new_days = [d for d in days if d not in existed]
-        if not new_days:
-            return existed, True
-        # Days the earlier attempt did not cover were never touched by it: back them up now.
-        existed.update(_copy_to_backup(spark, layout, run_id, new_days, append=True))
-        return existed, True
-    return _copy_to_backup(spark, layout, run_id, days, append=False), False
-
-
-def _copy_to_backup(spark: SparkSession, layout: TableLayout, run_id: str, days: Sequence[str], append: bool) -> dict[str, bool]:
+    if previous is None:
+        return _copy_to_backup(spark, layout, run_id, days), False
+    logged = {r[DAY_COLUMN]: r for r in previous.collect()}
+    stale = _days_loaded_since(spark, layout, run_id, {d: r["recorded_at_epoch_millis"] for d, r in logged.items()})
+    kept = {d: r for d, r in logged.items() if d not in stale}
+    # Days that the earlier attempt did not cover were never touched by it.
+    fresh = [d for d in days if d not in kept]
+    if fresh:
+        return _copy_to_backup(spark, layout, run_id, fresh, kept), bool(kept)
+    return {d: bool(r["existed_before"]) for d, r in kept.items()}, True
+
+
+def _copy_to_backup(spark: SparkSession, layout: TableLayout, run_id: str, days: Sequence[str], kept: dict | None = None) -> dict[str, bool]:
+    """Back up ``days``; ``kept`` holds the log rows of days whose earlier backup stays."""
     present = _live_days(spark, layout, days)
     live = read_published(spark, layout.root, layout.schema).where(F.col(DAY_COLUMN).isin(present))
     path = layout.backup(run_id)
-    if present or not append:
+    if present or not kept:
         # A file-to-file copy of whole days: the live files are already sized, so no rebalance.
         # With no live day to save, a fresh run still overwrites the backup with an empty set.
-        write_day_partitions(live, path, dynamic=append, rebalance=False)
+        write_day_partitions(live, path, dynamic=bool(kept), rebalance=False)
     now = int(time.time() * 1000)
-    existed = {d: d in present for d in days}
-    rows = [(d, e, now, run_id) for d, e in existed.items()]
+    rows = [(d, d in present, now, run_id) for d in days]
+    rows += [(d, bool(r["existed_before"]), r["recorded_at_epoch_millis"], run_id) for d, r in (kept or {}).items()]
     (
         spark.createDataFrame(rows, BACKUP_LOG_SCHEMA)
         .coalesce(1)
-        .write.mode("append" if append else "overwrite")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
         .json(layout.backup_log)
     )
-    return existed
+    return {day: existed for day, existed, *_ in rows}
 
 
 def replace_days(spark: SparkSession, layout: TableLayout, staging_path: str, days: Sequence[str],

@@ -69,7 +69,7 @@ def typed_fields(fields: Column) -> list[Column]:
     for f in RAW_EVENTS.fields:
         value = fields[f.name]
         if f.name in NUMERIC_FIELDS:
-            value = value.try_cast(f.dataType)
+            value = F.when(~value.rlike(r"^\s|\s$"), value.try_cast(f.dataType))  # as the CSV file reader does
         out.append(value.alias(f.name))
     return out
 

@@ -144,6 +144,34 @@ def test_restart_keeps_first_backup(spark, table):
     assert rows(spark, TableLayout(table).backup("r1")) == [(2, "2024-01-02")]
 
 
+OTHER = [(77, "2024-01-02"), (78, "2024-01-03")]
+
+
+@pytest.mark.parametrize("error", [Boom, Stop])
+def test_retry_after_another_load_keeps_its_rows(spark, table, error):
+    """A first attempt fails or stops midway, another run loads the same days, then the first is retried."""
+    batch = spark.createDataFrame(BATCH, SCHEMA)
+
+    def fail(step, days):
+        if step == "replaced":
+            raise error()
+
+    with pytest.raises(error):
+        publish(batch, table, "r1", days_per_job=1, hook=fail, schema=SCHEMA)
+    publish(spark.createDataFrame(OTHER, SCHEMA), table, "r2", schema=SCHEMA)
+    with pytest.raises(Boom):
+        publish(batch, table, "r1", hook=lambda step, days: fail_on_replace(step), schema=SCHEMA)
+    assert rows(spark, table) == [(1, "2024-01-01"), *OTHER]
+    publish(batch, table, "r1", schema=SCHEMA)
+    assert rows(spark, table) == [(1, "2024-01-01"), (20, "2024-01-02"), (30, "2024-01-03")]
+    assert rows(spark, TableLayout(table).backup("r1")) == OTHER
+
+
+def fail_on_replace(step):
+    if step == "replaced":
+        raise Boom("injected")
+
+
 def test_drop_and_reregister_keeps_rows(spark, table):
     name = "publish_test_db.small_table"
     catalog.register_table(spark, table, name, schema=SCHEMA)

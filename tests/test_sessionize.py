@@ -12,23 +12,23 @@ from clickstream.schema import RAW_EVENTS
 
 SAMPLE = [
     # The seven-row shop sample: gaps of 180, 360, 299 and 300 s, a local midnight and a month change.
-    (554748717, "2019-10-01 00:00:00 UTC"),
-    (554748717, "2019-10-01 00:03:00 UTC"),
-    (554748717, "2019-10-01 00:09:00 UTC"),
-    (512742880, "2019-10-01 15:00:00 UTC"),
-    (512742880, "2019-10-01 15:04:59 UTC"),
-    (512742880, "2019-10-01 15:09:59 UTC"),
-    (999999999, "2019-10-31 18:00:00 UTC"),
+    (700000101, "2023-05-09 00:00:00 UTC"),
+    (700000101, "2023-05-09 00:03:00 UTC"),
+    (700000101, "2023-05-09 00:09:00 UTC"),
+    (700000202, "2023-05-09 15:00:00 UTC"),
+    (700000202, "2023-05-09 15:04:59 UTC"),
+    (700000202, "2023-05-09 15:09:59 UTC"),
+    (700000303, "2023-05-31 18:00:00 UTC"),
 ]
 
 SAMPLE_EXPECTED = [
-    (554748717, None, 1, 1, "554748717_20191001090000_000001"),
-    (554748717, 180, 0, 1, "554748717_20191001090000_000001"),
-    (554748717, 360, 1, 2, "554748717_20191001090900_000002"),
-    (512742880, None, 1, 1, "512742880_20191002000000_000001"),
-    (512742880, 299, 0, 1, "512742880_20191002000000_000001"),
-    (512742880, 300, 1, 2, "512742880_20191002000959_000002"),
-    (999999999, None, 1, 1, "999999999_20191101030000_000001"),
+    (700000101, None, 1, 1, "700000101_20230509090000_000001"),
+    (700000101, 180, 0, 1, "700000101_20230509090000_000001"),
+    (700000101, 360, 1, 2, "700000101_20230509090900_000002"),
+    (700000202, None, 1, 1, "700000202_20230510000000_000001"),
+    (700000202, 299, 0, 1, "700000202_20230510000000_000001"),
+    (700000202, 300, 1, 2, "700000202_20230510000959_000002"),
+    (700000303, None, 1, 1, "700000303_20230601030000_000001"),
 ]
 
 
@@ -49,11 +49,11 @@ def test_seven_row_shop_sample(spark):
     out = sessionize(raw_events(spark, SAMPLE))
     assert result(out) == sorted(SAMPLE_EXPECTED, key=str)
     days = sorted(r[0] for r in out.select("event_date_kst").collect())
-    assert days == ["2019-10-01"] * 3 + ["2019-10-02"] * 3 + ["2019-11-01"]
+    assert days == ["2023-05-09"] * 3 + ["2023-05-10"] * 3 + ["2023-06-01"]
 
 
 def test_seven_row_shop_sample_split_into_buckets(spark):
-    out = sessionize(raw_events(spark, SAMPLE), rows_per_bucket=1, max_split_users=1000)
+    out = sessionize(raw_events(spark, SAMPLE), rows_per_bucket=1)
     assert result(out) == sorted(SAMPLE_EXPECTED, key=str)
 
 
@@ -88,7 +88,7 @@ def timed_edge_frame(spark):
 
 def test_edge_cases(spark):
     for rows_per_bucket in (1_000_000, 1):
-        out = add_session_columns(timed_edge_frame(spark), tie_break=["event_id"], rows_per_bucket=rows_per_bucket, max_split_users=100)
+        out = add_session_columns(timed_edge_frame(spark), tie_break=["event_id"], rows_per_bucket=rows_per_bucket)
         got = sorted(((r["event_id"], r["gap_seconds"], r["is_new_session"], r["session_seq"], r["generated_session_id"]) for r in out.collect()), key=lambda t: t[0])
         assert got == [(e[0], e[3], e[4], e[5], e[6]) for e in EDGE]
 
@@ -137,7 +137,7 @@ def test_matches_brute_force(spark, rows, rows_per_bucket):
     base = dt.datetime(2024, 1, 1)
     pairs = [(u, (base + dt.timedelta(seconds=s)).strftime("%Y-%m-%d %H:%M:%S UTC")) for u, s in rows]
     df = raw_events(spark, pairs).withColumn("product_id", F.monotonically_increasing_id())
-    out = sessionize(df, gap_seconds=300, rows_per_bucket=rows_per_bucket, max_split_users=100)
+    out = sessionize(df, gap_seconds=300, rows_per_bucket=rows_per_bucket)
     expected = brute_force(rows, 300)
     got = {}
     for r in out.collect():
@@ -156,7 +156,7 @@ def test_split_equals_unsplit_on_shop_events(spark, data_root):
     for folder in ("sf0.01", "odd"):
         ev = spark.read.parquet(str(data_root / folder / "shop_events.parquet"))
         whole = sessionize(ev)
-        split = sessionize(ev, rows_per_bucket=40, max_split_users=1000)
+        split = sessionize(ev, rows_per_bucket=40)
         assert whole.exceptAll(split).count() == 0
         assert split.exceptAll(whole).count() == 0
 
@@ -172,7 +172,7 @@ def test_input_order_does_not_matter(spark, data_root):
 
 def test_session_invariants(spark, data_root):
     ev = spark.read.parquet(str(data_root / "sf0.01" / "shop_events.parquet"))
-    out = sessionize(ev, rows_per_bucket=200, max_split_users=1000).cache()
+    out = sessionize(ev, rows_per_bucket=200).cache()
     assert out.count() == ev.count()
     # Sequences are dense from 1 per user.
     per_user = out.groupBy("user_id").agg(F.max("session_seq").alias("m"), F.countDistinct("session_seq").alias("n"))
@@ -196,9 +196,35 @@ def test_session_invariants(spark, data_root):
 
 
 def test_long_sequences_are_never_cut(spark):
-    df = spark.createDataFrame([(1, 1234567)], "user_id bigint, s bigint")
-    got = df.select(F.format_string("%06d", "s")).first()[0]
-    assert got == "1234567"
+    from clickstream.operators.sessionize import SEQ_OFFSET, START_OVERRIDE
+
+    late = raw_events(spark, SAMPLE[:1]).withColumn(SEQ_OFFSET, F.lit(1234566).cast("long"))
+    out = sessionize(late.withColumn(START_OVERRIDE, F.lit(None).cast("timestamp_ntz")))
+    assert out.first()["generated_session_id"].endswith("_1234567")
+
+
+def _largest_bucket(spark, pairs, rows_per_bucket):
+    from clickstream.operators.sessionize import _B, _S, _assign_buckets
+
+    df = spark.createDataFrame(pairs, f"user_id bigint, {_S} bigint")
+    return _assign_buckets(df, "user_id", rows_per_bucket).groupBy("user_id", _B).count().agg(F.max("count")).first()[0]
+
+
+def test_heavy_users_get_even_buckets_whatever_their_times(spark):
+    steady = [(1, 1_700_000_000 + 7 * k) for k in range(4000)]
+    assert _largest_bucket(spark, [*steady, (1, 0)], 200) <= 201  # one stray row dated 1970
+    burst = [(2, 1_700_000_000 + k // 50) for k in range(4000)]  # 50 rows a second
+    assert _largest_bucket(spark, [*steady, *burst, (2, 5)], 200) <= 250
+    same_second = [(3, 1_700_000_000)] * 1000
+    assert _largest_bucket(spark, [*same_second, (3, 1_700_000_001)], 200) == 1000
+
+
+def test_split_sessions_with_a_stray_time_equal_unsplit_ones(spark):
+    start = dt.datetime(2023, 5, 9)
+    times = ["1970-01-01 00:00:00 UTC"] + [f"{start + dt.timedelta(seconds=37 * k + (k // 9) * 400)} UTC" for k in range(300)]
+    events = raw_events(spark, [(user, t) for user in (1, 2, 3) for t in times])
+    whole, split = sessionize(events), sessionize(events, rows_per_bucket=10)
+    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
 
 
 def test_continued_sessions_equal_one_pass(spark, data_root):
@@ -211,9 +237,8 @@ def test_continued_sessions_equal_one_pass(spark, data_root):
     earlier = ev.where(F.col("event_time") < F.lit(cut))
     later = ev.where(~(F.col("event_time") < F.lit(cut)))
     for rows_per_bucket in (1_000_000, 30):
-        first = sessionize(earlier, rows_per_bucket=rows_per_bucket, max_split_users=1000)
-        rest = continue_sessions(later, last_session_rows(first), RAW_COLUMNS,
-                                 rows_per_bucket=rows_per_bucket, max_split_users=1000)
+        first = sessionize(earlier, rows_per_bucket=rows_per_bucket)
+        rest = continue_sessions(later, last_session_rows(first), RAW_COLUMNS, rows_per_bucket=rows_per_bucket)
         both = first.unionByName(rest)
         assert both.exceptAll(whole).count() == 0 and whole.exceptAll(both).count() == 0
 
@@ -254,5 +279,5 @@ def test_narrow_projection_gives_the_same_session_columns(spark, data_root):
             "session_seq", "session_start_time_kst", "generated_session_id", "event_date_kst"]
     full = sessionize(ev).select(*cols)
     for rows_per_bucket in (1_000_000, 50):
-        narrow = session_keys_only(ev, rows_per_bucket=rows_per_bucket, max_split_users=1000).select(*cols)
+        narrow = session_keys_only(ev, rows_per_bucket=rows_per_bucket).select(*cols)
         assert narrow.exceptAll(full).count() == 0 and full.exceptAll(narrow).count() == 0
