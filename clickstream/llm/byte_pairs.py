@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import islice
 from pathlib import Path
@@ -30,8 +31,8 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _SPACES = "\t-\r \x85\xa0  -     　"
 #: Coarser pieces, at white space only; no piece of PIECE crosses their borders.
 _CHUNK = re.compile(f" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
-_BLOCK_CHARS = 5_000_000
-_MAX_CACHED = 300_000
+_BLOCK_CHARS = 3_000_000
+_MAX_CACHED = 200_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -79,15 +80,15 @@ class BytePairs:
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of symbols, -1 if it never merges."""
-        keys = left << 32 | right
+        keys = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], -1)
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all pieces in a row, and the offsets of each piece's ids."""
         offsets = np.cumsum([0, *map(len, pieces)])
-        symbols = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
-        after, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+        symbols = self.byte_ids.astype(np.int32)[np.frombuffer(b"".join(pieces), np.uint8)]
+        after, before = np.arange(1, len(symbols) + 1, dtype=np.int32), np.arange(-1, len(symbols) - 1, dtype=np.int32)
         after[offsets[1:][offsets[1:] > 0] - 1] = -1
         before[offsets[:-1][offsets[:-1] < len(symbols)]] = -1
         positions_of: dict[int, list[np.ndarray]] = {}
@@ -132,6 +133,23 @@ class BytePairs:
 
     def encode(self, text: Column) -> Column:
         """Token ids of each whole text, as an array column."""
+        return F.arrow_udf(self._encoder(), "array<int>")(text)
+
+    def decode(self, ids: Column) -> Column:
+        """The text of each array of token ids; null for null."""
+        return F.arrow_udf(self._decoder(), "string")(ids)
+
+    def encode_and_decode(self, text: Column) -> Column:
+        """Struct of the token ids of each whole text and the text decoded from them, in one pass."""
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+        encode, decode = self._encoder(), self._decoder()
+        return F.arrow_udf(both, "struct<ids: array<int>, decoded: string>")(text)
+
+    def _encoder(self) -> Callable[[pa.Array], pa.Array]:
         numbers = _Numbers()  # of the chunks met so far in this task
         tokens = pa.array([], pa.list_(pa.int32()))  # of each chunk, by its number
         splitter = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
@@ -172,7 +190,6 @@ class BytePairs:
             taken = tokens.take(pa.array(np.concatenate(found)))
             return pa.ListArray.from_arrays(pa.array(taken.offsets.to_numpy()[np.cumsum([0, *map(len, found)])], pa.int32()), taken.values)
 
-        @F.arrow_udf("array<int>")
         def encoded(texts: pa.Array) -> pa.Array:
             sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
             cuts, done = [0], 0
@@ -182,12 +199,9 @@ class BytePairs:
             blocks = [encode_block(pc.fill_null(texts[a:b], "").to_pylist()) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
             return pa.concat_arrays(blocks) if blocks else pa.array([], pa.list_(pa.int32()))
 
-        return encoded.asNondeterministic()(text)  # else Spark may encode anew for each use of the ids
-
-    def decode(self, ids: Column) -> Column:
-        """The text of each array of token ids; null for null."""
+        return encoded
 
-        @F.arrow_udf("string")
+    def _decoder(self) -> Callable[[pa.Array], pa.Array]:
         def decoded(ids: pa.Array) -> pa.Array:
             texts = []
             for row in range(0, len(ids), 500):
@@ -200,4 +214,4 @@ class BytePairs:
                 texts += [data[a:b].decode("utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
             return pc.if_else(ids.is_null(), None, pa.array(texts, pa.string()))
 
-        return decoded(ids)
+        return decoded

@@ -61,12 +61,12 @@ def byte_pair_tokens_job(spark: SparkSession, tables_dir: str, tokenizer_dir: st
     ``tokenizer_dir`` holds the vocabulary file; by default the environment variable TOKENIZER_DIR names it.
     """
     model = BytePairs.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = table(spark, tables_dir, "documents").select("doc_id", model.encode(F.col("text")).alias("ids"))
+    encoded = table(spark, tables_dir, "documents").select("doc_id", model.encode_and_decode(F.col("text")).alias("tokens")).select("doc_id", "tokens.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(model.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
