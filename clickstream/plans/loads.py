@@ -20,7 +20,7 @@ from clickstream.functions.timecols import DEFAULT_ZONE, add_time_columns
 from clickstream.operators import checks
 from clickstream.operators.sessionize import DEFAULT_GAP_SECONDS, sessionize
 from clickstream.plans.csv_files import csv_rows, validate_files
-from clickstream.schema import SESSIONIZED_COLUMNS
+from clickstream.schema import RAW_EVENTS, SESSIONIZED_COLUMNS
 from clickstream.sinks.publish import (
     PublishError,
     PublishResult,
@@ -34,7 +34,7 @@ from clickstream.sinks.publish import (
     stage_batch,
     write_day_partitions,
 )
-from clickstream.sources.tables import event_csv_lines, load_runs, shop_events
+from clickstream.sources.tables import event_csv_lines, load_runs, redelivered_csv_lines, shop_events
 from clickstream.workspace import materialize, new_work_dir
 
 log = logging.getLogger(__name__)
@@ -274,15 +274,20 @@ def held_back_files(validation: DataFrame) -> DataFrame:
     return validation.where(~F.col("accepted")).select("file_name", "data_rows", "null_day_rows")
 
 
+def accepted_csv_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The data rows of the files that pass validation, and the saved validation of every file."""
+    validation = materialize(validate_files(lines))
+    accepted = validation.where(F.col("accepted")).select("file_name")
+    # One row per delivered file; broadcasting them leaves the text where it is.
+    return csv_rows(lines).join(F.broadcast(accepted), "file_name", "left_semi"), validation
+
+
 def load_accepted_csv(lines: DataFrame, root: str, run_id: str | None = None) -> tuple[PublishResult | None, DataFrame]:
     """Validate each file, then load the files that passed as one batch.
 
     Returns the publish result (None when no file passed) and the held-back files.
     """
-    validation = materialize(validate_files(lines))
-    accepted = validation.where(F.col("accepted")).select("file_name")
-    # One row per delivered file; broadcasting them leaves the text where it is.
-    rows = csv_rows(lines).join(F.broadcast(accepted), "file_name", "left_semi")
+    rows, validation = accepted_csv_rows(lines)
     try:
         result = load_events(rows, root, run_id)
     except PublishError as err:
@@ -296,3 +301,37 @@ def load_accepted_csv_files_job(spark: SparkSession, tables_dir: str) -> DataFra
     root = new_work_dir(spark, "load_accepted_csv")
     load_accepted_csv(event_csv_lines(spark, tables_dir), root)
     return read_published(spark, root)
+
+
+def load_redelivered_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of all shop events after the redelivered daily files that pass validation replaced their days."""
+    root = new_work_dir(spark, "redelivered")
+    load_events(shop_events(spark, tables_dir), root, "monthly_files")
+    _, held_back = load_accepted_csv(redelivered_csv_lines(spark, tables_dir), root, "redelivered_files")
+    for row in held_back.orderBy("file_name").toLocalIterator():
+        log.warning("held back %s: %d of %d rows have no day", row["file_name"], row["null_day_rows"], row["data_rows"])
+    return read_published(spark, root)
+
+
+def redelivery_differences(events: DataFrame, lines: DataFrame) -> DataFrame:
+    """Events that loading redelivered files would add, withdraw or change, with their copies on either side.
+
+    Both sides are counted in one aggregate over the delivered columns, in which nulls equal nulls; only days that
+    the accepted files hold are compared.  A changed field gives two rows, one for each version.
+    """
+    rows, validation = accepted_csv_rows(lines)
+    days = validation.where(F.col("accepted")).select(F.explode("days").alias("event_date_kst")).distinct()
+    # One row per calendar day.
+    stored = add_time_columns(events).join(F.broadcast(days), "event_date_kst", "left_semi")
+    event = ["event_date_kst", "event_time_utc", *[c for c in RAW_EVENTS.names if c != "event_time"]]
+    sides = stored.select(*event, F.lit(True).alias("is_stored")).unionByName(
+        add_time_columns(rows).select(*event, F.lit(False).alias("is_stored"))
+    )
+    return sides.groupBy(*event).agg(
+        F.count_if("is_stored").alias("stored_copies"), F.count_if(~F.col("is_stored")).alias("new_copies")
+    ).where(F.col("stored_copies") != F.col("new_copies"))
+
+
+def redelivery_differences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the redelivered daily files would change in a table of all shop events."""
+    return redelivery_differences(shop_events(spark, tables_dir), redelivered_csv_lines(spark, tables_dir))

@@ -5,6 +5,7 @@ the September file's run followed by the October file's run holds the October ro
 October's days and the September rows on every other day.
 """
 
+from clickstream.plans.csv_sql import CSV_FIELDS_WITH
 from clickstream.plans.sessions_sql import SESSIONIZE_SQL, sessionized_ctes
 
 _TABLE_COLUMNS = (
@@ -52,6 +53,49 @@ SELECT j.event_date_kst, CAST(j.n AS BIGINT) AS joint_rows, CAST(coalesce(s.n, 0
        CAST(j.n - coalesce(s.n, 0) AS BIGINT) AS lost_rows
 FROM joint j LEFT JOIN split s USING (event_date_kst) ORDER BY 1"""
 
+# CTEs: the typed rows of delivered CSV files in the table {lines} (typed), and those of the files in which every
+# row has a time (accepted_rows).
+_ACCEPTED_CTES = """,
+accepted_rows AS (
+  SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+  FROM typed WHERE file_name IN (SELECT file_name FROM typed GROUP BY 1 HAVING count(*) = count(event_time_utc))),
+"""
+
+LOAD_ACCEPTED_CSV_FILES_SQL = (
+    CSV_FIELDS_WITH + _ACCEPTED_CTES + sessionized_ctes("accepted_rows") + f"SELECT {_TABLE_COLUMNS} FROM sessionized"
+)
+
+# All files or none: one row without a time rejects the whole batch.
+LOAD_CSV_FILES_SQL = LOAD_ACCEPTED_CSV_FILES_SQL + " WHERE (SELECT count(*) = count(event_time_utc) FROM typed)"
+
+# CTEs: all shop events sessionized (old_sessionized), and the accepted redelivered rows alone (new_sessionized).
+_REDELIVERED_WITH = (
+    CSV_FIELDS_WITH.replace("event_csv_lines", "redelivered_csv_lines")
+    + _ACCEPTED_CTES
+    + sessionized_ctes("shop_events", 300, "old_")
+    + ",\n"
+    + sessionized_ctes("accepted_rows", 300, "new_")
+)
+
+LOAD_REDELIVERED_FILES_SQL = _REDELIVERED_WITH + f"""
+SELECT {_TABLE_COLUMNS} FROM new_sessionized
+UNION ALL
+SELECT {_TABLE_COLUMNS} FROM old_sessionized
+WHERE event_date_kst NOT IN (SELECT event_date_kst FROM new_sessionized)"""
+
+_EVENT_COLUMNS = (
+    "event_date_kst, event_time_utc, event_type, product_id, category_id, category_code, brand, price, user_id, user_session"
+)
+
+REDELIVERY_DIFFERENCES_SQL = _REDELIVERED_WITH + f""",
+sides AS (
+  SELECT {_EVENT_COLUMNS}, 1 AS stored_copy, 0 AS new_copy FROM old_sessionized
+  WHERE event_date_kst IN (SELECT event_date_kst FROM new_sessionized)
+  UNION ALL
+  SELECT {_EVENT_COLUMNS}, 0, 1 FROM new_sessionized)
+SELECT {_EVENT_COLUMNS}, CAST(sum(stored_copy) AS BIGINT) AS stored_copies, CAST(sum(new_copy) AS BIGINT) AS new_copies
+FROM sides GROUP BY {_EVENT_COLUMNS} HAVING sum(stored_copy) <> sum(new_copy)"""
+
 # Rows per day of the table left by the September run followed by the October run.
 RECOVER_PARTITIONS_SQL = _MONTHS_WITH + """
 SELECT event_date_kst, CAST(count(*) AS BIGINT) AS row_count FROM month_table GROUP BY 1 ORDER BY 1"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstream.functions.timecols import add_time_columns
-from clickstream.operators import checks, reports
+from clickstream.operators import checks, reports, shop_reports
 from clickstream.operators.sessionize import session_keys_only, sessionize
 from clickstream.schema import SESSIONIZED_COLUMNS
 from clickstream.sources.tables import shop_events
@@ -139,7 +139,7 @@ def approx_weekly_active_users_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_weekly_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekly sessions by start week estimated with HyperLogLog++."""
+    """Weekly sessions by start week, counted from the flags of their first rows."""
     return reports.approx_weekly_sessions(session_keys(spark, tables_dir)).orderBy("week_start_kst")
 
 
@@ -209,6 +209,19 @@ def stage_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.stage_preview(timed_events(spark, tables_dir))
 
 
+def weekly_category_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, buyers and revenue per Seoul week for every level of the category tree."""
+    return shop_reports.weekly_category_sales(timed_events(spark, tables_dir))
+
+
+def weekly_purchase_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Seoul start week, how many sessions view, fill a cart, buy or leave a filled cart behind."""
+    return shop_reports.weekly_purchase_funnel(session_keys(spark, tables_dir, keep=("event_type",)))
+
+
+def weekly_user_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each first-activity week are active in it and in every later week."""
+    return shop_reports.weekly_user_retention(timed_events(spark, tables_dir))
 
 
 def top_users_by_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -232,6 +232,44 @@ SELECT CAST(date_trunc('week', CAST(st AS DATE)) AS DATE) AS week_start_kst,
        CAST(count(*) AS BIGINT) AS sessions
 FROM per_session GROUP BY 1, 2"""
 
+WEEKLY_CATEGORY_SALES_SQL = SESSIONIZED_WITH + """,
+bought AS (
+  SELECT CAST(date_trunc('week', CAST(event_date_kst AS DATE)) AS DATE) AS week_start_kst, user_id, price,
+         string_split(category_code, '.') AS parts
+  FROM sessionized WHERE lower(trim(event_type)) = 'purchase'),
+counted AS (
+  SELECT week_start_kst, 0 AS level, 'all' AS category, user_id, price FROM bought
+  UNION ALL
+  SELECT week_start_kst, n, array_to_string(parts[1:n], '.'), user_id, price
+  FROM (SELECT *, unnest(range(1, len(parts) + 1)) AS n FROM bought WHERE parts IS NOT NULL))
+SELECT week_start_kst, CAST(level AS INTEGER) AS level, category, CAST(count(*) AS BIGINT) AS purchases,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS buyers, coalesce(sum(price), 0) AS revenue
+FROM counted GROUP BY 1, 2, 3"""
+
+WEEKLY_PURCHASE_FUNNEL_SQL = SESSIONIZED_WITH + """,
+per_session AS (
+  SELECT generated_session_id, min(session_start_time_kst) AS st,
+         count(*) FILTER (WHERE lower(trim(event_type)) = 'view') AS views,
+         count(*) FILTER (WHERE lower(trim(event_type)) = 'cart') AS carts,
+         count(*) FILTER (WHERE lower(trim(event_type)) = 'purchase') AS buys
+  FROM sessionized GROUP BY 1)
+SELECT CAST(date_trunc('week', CAST(st AS DATE)) AS DATE) AS week_start_kst, CAST(count(*) AS BIGINT) AS sessions,
+       CAST(count(*) FILTER (WHERE views > 0) AS BIGINT) AS view_sessions,
+       CAST(count(*) FILTER (WHERE carts > 0) AS BIGINT) AS cart_sessions,
+       CAST(count(*) FILTER (WHERE buys > 0) AS BIGINT) AS purchase_sessions,
+       CAST(count(*) FILTER (WHERE carts > 0 AND buys = 0) AS BIGINT) AS abandoned_cart_sessions
+FROM per_session GROUP BY 1"""
+
+WEEKLY_USER_RETENTION_SQL = SESSIONIZED_WITH + """,
+active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', CAST(event_date_kst AS DATE)) AS DATE) AS week
+  FROM sessionized WHERE user_id IS NOT NULL AND event_date_kst IS NOT NULL),
+cohorts AS (SELECT user_id, min(week) AS cohort FROM active GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS n FROM cohorts GROUP BY 1)
+SELECT cohort AS cohort_week_kst, CAST(date_diff('day', cohort, week) // 7 AS INTEGER) AS weeks_later,
+       CAST(any_value(n) AS BIGINT) AS cohort_users, CAST(count(*) AS BIGINT) AS active_users
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort) GROUP BY 1, 2"""
+
 DAILY_ACTIVE_USERS_SQL = SESSIONIZED_WITH + """
 SELECT event_date_kst, CAST(count(DISTINCT user_id) AS BIGINT) AS dau_by_user_id
 FROM sessionized GROUP BY 1 ORDER BY 1"""

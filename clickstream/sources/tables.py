@@ -20,6 +20,11 @@ def event_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_named_table(spark, tables_dir, "event_csv_lines")
 
 
+def redelivered_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw text of daily CSV files that the shop delivered again to correct earlier days: (file_name, line_no, line)."""
+    return read_named_table(spark, tables_dir, "redelivered_csv_lines")
+
+
 def load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The operator's log of load requests."""
     return read_named_table(spark, tables_dir, "load_runs")

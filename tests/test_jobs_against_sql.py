@@ -56,13 +56,22 @@ PAIRS = {
     "late_rows_by_file": (sessions.late_rows_by_file_job, sessions_sql.LATE_ROWS_BY_FILE_SQL),
     "session_size_histogram": (sessions.session_size_histogram_job, sessions_sql.SESSION_SIZE_HISTOGRAM_SQL),
     "daily_active_users": (sessions.daily_active_users_job, sessions_sql.DAILY_ACTIVE_USERS_SQL),
+    "weekly_category_sales": (sessions.weekly_category_sales_job, sessions_sql.WEEKLY_CATEGORY_SALES_SQL),
+    "weekly_purchase_funnel": (sessions.weekly_purchase_funnel_job, sessions_sql.WEEKLY_PURCHASE_FUNNEL_SQL),
+    "weekly_user_retention": (sessions.weekly_user_retention_job, sessions_sql.WEEKLY_USER_RETENTION_SQL),
+    "load_csv_files": (loads.load_csv_files_job, loads_sql.LOAD_CSV_FILES_SQL),
+    "load_accepted_csv_files": (loads.load_accepted_csv_files_job, loads_sql.LOAD_ACCEPTED_CSV_FILES_SQL),
+    "load_redelivered_files": (loads.load_redelivered_files_job, loads_sql.LOAD_REDELIVERED_FILES_SQL),
+    "redelivery_differences": (loads.redelivery_differences_job, loads_sql.REDELIVERY_DIFFERENCES_SQL),
 }
 
 # The full list on the smallest scale; the session queries also on the odd copy (nulls, repeats).
 CASES = [("sf0.001", n) for n in PAIRS] + [
     ("odd", n) for n in ("sessionize", "weekly_sessions", "weekly_activity_report", "session_summary",
                          "sessions_per_gap", "csv_line_audit", "validate_batch", "replace_partitions",
-                         "top_users_by_week", "late_rows_by_file", "session_size_histogram")
+                         "top_users_by_week", "late_rows_by_file", "session_size_histogram", "weekly_category_sales",
+                         "weekly_purchase_funnel", "weekly_user_retention", "load_redelivered_files",
+                         "redelivery_differences")
 ]
 
 

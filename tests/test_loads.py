@@ -29,6 +29,7 @@ def expected_replay(con):
         for r in rows:
             by_day.setdefault(r[-1], []).append(r)
         table.update(by_day)
+        manifests.pop(run_id, None)  # a repeated run comes last
         manifests[run_id] = sorted(by_day)
     return [r for day_rows in table.values() for r in day_rows], manifests
 
@@ -52,26 +53,30 @@ def test_replay_matches_brute_force(spark, data_root):
 
 def test_manifest_history_times_increase(spark, data_root):
     rows = loads.run_manifest_history_job(spark, str(data_root / "sf0.001")).collect()
-    assert len({r["run_id"] for r in rows}) == len(rows)
-    assert all(r["completed_at_epoch_millis"] > 0 for r in rows)
+    _, expected = expected_replay(compare.duck(data_root / "sf0.001"))
+    times = [r["completed_at_epoch_millis"] for r in rows]
+    assert len(set(times)) == len(times)
+    assert [r["run_id"] for r in sorted(rows, key=lambda r: r["completed_at_epoch_millis"])] == list(expected)
 
 
-def test_csv_load_rejects_bad_times_and_accepts_good_files(spark, data_root):
-    tables = str(data_root / "sf0.001")
-    assert loads.load_csv_files_job(spark, tables).count() == 0
-    con = compare.duck(data_root / "sf0.001")
-    good_files = [r[0] for r in con.execute(
-        "SELECT file_name FROM event_csv_lines WHERE line_no <> 1 AND line <> '' GROUP BY 1 "
-        "HAVING count(*) FILTER (WHERE NOT regexp_matches(regexp_replace(split_part(line, ',', 1), ' UTC$', ''), "
-        "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$') "
-        "OR try_strptime(regexp_replace(split_part(line, ',', 1), ' UTC$', ''), '%Y-%m-%d %H:%M:%S') IS NULL) = 0"
-    ).fetchall()]
-    loaded = loads.load_accepted_csv_files_job(spark, tables)
-    data_lines = con.execute(
-        "SELECT count(*) FROM event_csv_lines WHERE line_no <> 1 AND line <> '' AND file_name IN ("
-        + ", ".join("'" + f + "'" for f in good_files) + ")"
-    ).fetchone()[0]
-    assert good_files and loaded.count() == data_lines
+def test_redelivered_files_back_up_their_days_and_load_twice_alike(spark, data_root):
+    from clickstream.sinks.publish import backup_rows
+
+    read = lambda name: spark.read.parquet(str(data_root / "sf0.001" / f"{name}.parquet"))
+    root = new_work_dir(spark, "redelivery_test")
+    loads.load_events(read("shop_events"), root, "first")
+    before = compare.spark_rows(read_published(spark, root))
+    result, held_back = loads.load_accepted_csv(read("redelivered_csv_lines"), root, "second")
+    after = compare.spark_rows(read_published(spark, root))
+    saved = compare.spark_rows(backup_rows(spark, root, "second"))
+    days = {r["run_id"]: set(r["partitions"]) for r in run_history(spark, root).collect()}
+    assert result is not None and set(days) == {"first", "second"}
+    assert all(r["data_rows"] == 0 or r["null_day_rows"] > 0 for r in held_back.collect())
+    ok, msg = compare.same_bag(saved, [r for r in before if r[-1] in days["second"]])
+    assert ok, msg
+    loads.load_accepted_csv(read("redelivered_csv_lines"), root, "third")
+    ok, msg = compare.same_bag(compare.spark_rows(read_published(spark, root)), after)
+    assert ok, msg
 
 
 def test_run_manifest_lists_all_days(spark, data_root):
