@@ -1,5 +1,6 @@
 """Working folders come from the session's checkpoint folder; post-load table checks."""
 
+from clickstream.plans.catalog_jobs import external_table_job
 from clickstream.plans.loads import load_events
 from clickstream.sinks import catalog
 from clickstream.workspace import checkpoint_root, materialize, new_work_dir
@@ -18,6 +19,30 @@ def test_materialize_cuts_lineage(spark):
     assert "LogicalRDD" in df._jdf.queryExecution().analyzed().toString()
 
 
+def test_registered_table_has_its_18_columns(spark, data_root):
+    found = [tuple(r) for r in external_table_job(spark, str(data_root / "sf0.001")).collect()]
+    assert found == [
+        ("event_time", "string", False),
+        ("event_type", "string", False),
+        ("product_id", "bigint", False),
+        ("category_id", "bigint", False),
+        ("category_code", "string", False),
+        ("brand", "string", False),
+        ("price", "double", False),
+        ("user_id", "bigint", False),
+        ("user_session", "string", False),
+        ("event_time_utc", "timestamp", False),
+        ("event_time_kst", "timestamp_ntz", False),
+        ("prev_event_time_kst", "timestamp_ntz", False),
+        ("gap_seconds", "bigint", False),
+        ("is_new_session", "int", False),
+        ("session_seq", "bigint", False),
+        ("session_start_time_kst", "timestamp_ntz", False),
+        ("generated_session_id", "string", False),
+        ("event_date_kst", "string", True),
+    ]
+
+
 def test_inspect_table_after_a_load(spark, data_root):
     root = new_work_dir(spark, "inspect")
     load_events(spark.read.parquet(str(data_root / "sf0.001" / "shop_events.parquet")), root, "inspect_run")
