@@ -52,7 +52,8 @@ def _passages(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> tupl
 def license_notices(documents: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """Per notice: doc_id, license, score (the Dice coefficient) and line, where it starts.
 
-    A passage gets the licence of its most similar template, the first of them in a tie.
+    A passage gets the licence of its most similar template, the first of them in a tie.  Of a paragraph and its lines, the
+    more similar ones count, and the paragraph in a tie.
     """
     hashes = [h for h, ends in text_words(pa.array([t for _, t in templates])) for h in np.split(h, ends[1:-1])]
     grams = [np.unique(run_hashes(h, 2)) for h in hashes]
@@ -68,13 +69,19 @@ def license_notices(documents: DataFrame, templates: tuple[tuple[str, str], ...]
                 known = np.concatenate([[0], np.cumsum(np.isin(run_hashes(words, 2), all_grams)), [0]])
                 known[-1] = known[-2]
                 text_of, line, first, end = _passages(data, offsets, starts)
+                notices = []
                 for k in np.flatnonzero(known[np.maximum(end - 1, first)] - known[first] >= fewest).tolist():
                     mine = np.unique(run_hashes(words[first[k] : end[k]], 2))
                     near = np.flatnonzero(np.minimum(sizes, len(mine)) * (2 - least) >= least * np.maximum(sizes, len(mine)))
                     scores = [2 * len(np.intersect1d(mine, grams[t], assume_unique=True)) / (len(mine) + sizes[t]) for t in near]
                     if scores and max(scores) >= least:
                         best = int(np.argmax(scores))
-                        found.append({"doc_id": doc_ids[row + int(text_of[k])], "license": templates[near[best]][0], "score": scores[best], "line": int(line[k])})
+                        notices.append((-scores[best], first[k] - end[k], k, templates[near[best]][0]))
+                free = np.ones(len(words), bool)
+                for score, _, k, name in sorted(notices):
+                    if free[first[k] : end[k]].all():
+                        free[first[k] : end[k]] = False
+                        found.append({"doc_id": doc_ids[row + int(text_of[k])], "license": name, "score": -float(score), "line": int(line[k])})
             yield pa.RecordBatch.from_pylist(found, pa.schema([("doc_id", pa.int64()), ("license", pa.string()), ("score", pa.float64()), ("line", pa.int64())]))
 
     return documents.select("doc_id", "text").mapInArrow(scan, "doc_id long, license string, score double, line long")
