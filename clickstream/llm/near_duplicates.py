@@ -15,7 +15,8 @@ Documents with equal sets are one row from the start, so groups of copies cost o
 are compared in blocks (see ``links_within_groups``), and only connecting edges leave a task, never all pairs.
 
 Null texts, empty texts and texts without words have no shingles and are linked with nothing.  A row with a null id is
-never linked.  Repeated rows are copies of each other.  Extra columns are ignored.
+never linked.  Repeated rows are copies of each other.  A row that repeats an id with another text is in the group of its
+own text; groups that meet in such an id may become one.  Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -102,13 +103,16 @@ def _similar_sets(percent: int) -> Callable[[pa.Array], Callable[[int], np.ndarr
         first, last = offsets[0], offsets[-1]
         distinct, numbers = np.unique(values[first:last], return_inverse=True)
         offsets, sizes, here = offsets - first, np.diff(offsets), np.zeros(len(distinct), bool)
+        full = np.flatnonzero(sizes)
 
         def links(k: int) -> np.ndarray:
             own = numbers[offsets[k] : offsets[k + 1]]
             here[own] = True
-            shared = np.add.reduceat(here[numbers], offsets[:-1], dtype=np.int64)
+            shared = np.zeros(len(sizes), np.int64)
+            if len(own):
+                shared[full] = np.add.reduceat(here[numbers], offsets[full], dtype=np.int64)
             here[own] = False
-            return 100 * shared >= percent * (sizes + sizes[k] - shared)
+            return (shared > 0) & (100 * shared >= percent * (sizes + sizes[k] - shared))
 
         return links
 
