@@ -14,7 +14,7 @@ one) is a repeat, and each byte under a repeat is removed.  Finding them takes s
 A passage that very many documents share is reduced to its first occurrence within each Arrow batch before anything is
 shuffled.  Scans stream through sorted rows and hold one row, never a group.  Texts are compared as UTF-8 bytes.
 Null and empty texts, and texts under 100 bytes, have no repeats.  Rows with a null doc_id have no place in the order and
-are left out; rows that repeat a doc_id count as one document.
+are left out.  Equal rows count as one document; rows that repeat a doc_id with another text are told apart by ``variant``.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstream.llm.textbytes import byte_powers, mix, prefix_hashes, span_hashes, text_blocks, word_spans
@@ -35,18 +35,28 @@ ANCHOR_BYTES = 32
 
 #: key and segment: fingerprints to sort by.  start and strings: the run of 100-byte strings meant.  repeat: known to be one.
 #: new: of the batch that is being scanned, not of an earlier one.
-ENTRY = "key long, segment long, doc_id long, start int, strings int, repeat boolean, new boolean"
+ENTRY = "key long, segment long, doc_id long, variant int, start int, strings int, repeat boolean, new boolean"
 _ENTRY_NAMES = [part.split()[0] for part in ENTRY.split(", ")]
+_FOUND = "doc_id long, variant int, start int, strings int, repeat boolean"
+_DOCUMENT = ["doc_id", "variant"]
 
 
-def _entries(keys: np.ndarray, segments: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, strings: np.ndarray, new: np.ndarray) -> pa.RecordBatch:
+def _with_variants(documents: DataFrame) -> DataFrame:
+    """The documents with ``variant``: 0, or a number from 1 on for the further texts of an id that has several."""
+    hashed = documents.withColumn("hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("hash")) - 1
+    further = _saved(hashed.select("doc_id", "hash").distinct().withColumn("variant", number).where("variant > 0"))
+    return hashed.join(further, ["doc_id", "hash"], "left").select("doc_id", F.coalesce("variant", F.lit(0)).alias("variant"), "text")
+
+
+def _entries(keys: np.ndarray, segments: np.ndarray, doc_ids: np.ndarray, variants: np.ndarray, starts: np.ndarray, strings: np.ndarray, new: np.ndarray) -> pa.RecordBatch:
     """Entries of one Arrow batch; all but the first of equal ones are repeats and get keys of their own."""
-    order = np.lexsort((starts, doc_ids, new, segments, keys))
-    keys, segments, doc_ids, starts = keys[order], segments[order], doc_ids[order], starts[order]
+    order = np.lexsort((starts, variants, doc_ids, new, segments, keys))
+    keys, segments, doc_ids, variants, starts = (column[order] for column in (keys, segments, doc_ids, variants, starts))
     repeat = np.zeros(len(keys), bool)
-    repeat[1:] = (keys[1:] == keys[:-1]) & (segments[1:] == segments[:-1]) & ((doc_ids[1:] != doc_ids[:-1]) | (starts[1:] != starts[:-1]))
+    repeat[1:] = (keys[1:] == keys[:-1]) & (segments[1:] == segments[:-1]) & ((doc_ids[1:] != doc_ids[:-1]) | (variants[1:] != variants[:-1]) | (starts[1:] != starts[:-1]))
     keys = np.where(repeat, mix(mix(doc_ids.view(np.uint64)) + starts.view(np.uint64)), keys)
-    columns = [keys.view(np.int64), segments.view(np.int64), doc_ids, starts.astype(np.int32), strings[order].astype(np.int32), repeat, new[order]]
+    columns = [keys.view(np.int64), segments.view(np.int64), doc_ids, variants, starts.astype(np.int32), strings[order].astype(np.int32), repeat, new[order]]
     return pa.record_batch([pa.array(c) for c in columns], _ENTRY_NAMES)
 
 
@@ -84,10 +94,10 @@ def suffix_entries(documents: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids, parts = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64), []
+            doc_ids, variants, parts = batch["doc_id"].to_numpy().astype(np.int64), batch["variant"].to_numpy(), []
             for row, data, offsets in text_blocks(batch["text"]):
                 keys, segments, text, starts, count = _anchors(data, offsets)
-                parts.append((keys, segments, doc_ids[row + text], starts - offsets[text], count, np.ones(len(keys), bool)))
+                parts.append((keys, segments, doc_ids[row + text], variants[row + text], starts - offsets[text], count, np.ones(len(keys), bool)))
             if parts:
                 yield _entries(*map(np.concatenate, zip(*parts, strict=True)))
 
@@ -103,14 +113,14 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not len(batch):
             continue
-        rows = [batch[n].to_numpy(zero_copy_only=False) for n in ("key", "segment", "doc_id", "start", "strings", "repeat", "new")]
+        rows = [batch[n].to_numpy(zero_copy_only=False) for n in _ENTRY_NAMES]
         if held is not None:
             rows = [np.concatenate([h, r]) for h, r in zip(held, rows, strict=True)]
-        key, segment, doc_id, start, strings, repeat, new = rows
+        key, segment, doc_id, variant, start, strings, repeat, new = rows
         same = np.zeros(len(key), bool)
         same[1:] = (key[1:] == key[:-1]) & (segment[1:] == segment[:-1])
         first = np.maximum.accumulate(np.where(same, 0, np.arange(len(key))))
-        repeats = new & (repeat | same & ((doc_id != doc_id[first]) | (start != start[first])))
+        repeats = new & (repeat | same & ((doc_id != doc_id[first]) | (variant != variant[first]) | (start != start[first])))
         repeats[0] &= held is None
         firsts = np.flatnonzero(~same)
         opened, meets = np.zeros(len(firsts), bool), key[firsts[1:]] == key[firsts[:-1]]
@@ -120,14 +130,15 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened[0] &= not held_is_out
         found = [np.flatnonzero(repeats), firsts[opened]]
         at = np.concatenate(found)
-        yield pa.record_batch([pa.array(doc_id[at]), pa.array(start[at]), pa.array(strings[at]), pa.array(np.arange(len(at)) < len(found[0]))], ["doc_id", "start", "strings", "repeat"])
+        columns = [*(column[at] for column in (doc_id, variant, start, strings)), np.arange(len(at)) < len(found[0])]
+        yield pa.record_batch([pa.array(c) for c in columns], [*_DOCUMENT, "start", "strings", "repeat"])
         held, held_is_out = [r[firsts[-1:]] for r in rows], last_is_out
 
 
 def _merge_scan(entries: DataFrame) -> DataFrame:
-    """Repeats (repeat true), and runs of strings to compare one by one (false): doc_id, start, strings, repeat."""
-    ordered = entries.repartition("key").sortWithinPartitions("key", "segment", "new", "doc_id", "start")
-    return ordered.mapInArrow(_scan, "doc_id long, start int, strings int, repeat boolean")
+    """Repeats (repeat true), and runs of strings to compare one by one (false)."""
+    ordered = entries.repartition("key").sortWithinPartitions("key", "segment", "new", *_DOCUMENT, "start")
+    return ordered.mapInArrow(_scan, _FOUND)
 
 
 def _listed(runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,7 +150,7 @@ def _listed(runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every string of the listed runs as an entry of its own."""
     for batch in batches:
-        doc_ids, new, parts = batch["doc_id"].to_numpy(), batch["new"].to_numpy(zero_copy_only=False), []
+        doc_ids, variants, new, parts = batch["doc_id"].to_numpy(), batch["variant"].to_numpy(), batch["new"].to_numpy(zero_copy_only=False), []
         first, count, ends = _listed(batch["runs"])
         text_of = np.repeat(np.arange(len(batch)), np.diff(ends))
         for row, data, offsets in text_blocks(batch["text"]):
@@ -147,7 +158,7 @@ def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             text, strings = np.repeat(text_of[own], count[own]), count[own]
             starts = np.arange(strings.sum()) + np.repeat(first[own] - np.cumsum(strings) + strings, strings)
             at = starts + offsets[text - row]
-            parts.append((span_hashes(prefix_hashes(data), at, at + LENGTH), np.zeros(len(at), np.uint64), doc_ids[text], starts, np.ones(len(at), np.int64), new[text]))
+            parts.append((span_hashes(prefix_hashes(data), at, at + LENGTH), np.zeros(len(at), np.uint64), doc_ids[text], variants[text], starts, np.ones(len(at), np.int64), new[text]))
         if parts:
             yield _entries(*map(np.concatenate, zip(*parts, strict=True)))
 
@@ -199,7 +210,7 @@ class RepeatIndex:
 
         With ``keep`` the batch joins the index; leave it out for the last batch, which saves writing its array.
         """
-        documents = documents.select("doc_id", "text").where("doc_id is not null")
+        documents = _with_variants(documents.select("doc_id", "text").where("doc_id is not null"))
         entries = suffix_entries(documents)
         entries = _saved(entries) if keep else entries
         everything, texts = entries, documents.withColumn("new", F.lit(True))
@@ -208,13 +219,13 @@ class RepeatIndex:
         if self.documents is not None:
             texts = texts.union(self.documents.withColumn("new", F.lit(False)))
         found = _saved(_merge_scan(everything))
-        runs = found.where("not repeat").groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
-        single = texts.join(runs, "doc_id").select("doc_id", "text", "new", "runs").mapInArrow(_single_strings, ENTRY)
+        runs = found.where("not repeat").groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
+        single = texts.join(runs, _DOCUMENT).select(*_DOCUMENT, "text", "new", "runs").mapInArrow(_single_strings, ENTRY)
         repeats = found.where("repeat").union(_merge_scan(single).where("repeat"))
-        repeats = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("repeats"))
+        repeats = repeats.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "strings")).alias("repeats"))
         if keep:
             self._add(entries, documents)
-        return documents.join(repeats, "doc_id", "left").select("doc_id", F.arrow_udf(_cut, _CUT)("text", "repeats").alias("cut")).select("doc_id", "cut.*")
+        return documents.join(repeats, _DOCUMENT, "left").select("doc_id", F.arrow_udf(_cut, _CUT)("text", "repeats").alias("cut")).select("doc_id", "cut.*")
 
     def _add(self, entries: DataFrame, documents: DataFrame) -> None:
         """Enter a batch as a level of rank 0, and merge the last two levels while their ranks are equal."""
@@ -222,6 +233,6 @@ class RepeatIndex:
         self.levels.append((0, entries.where("not repeat").withColumn("new", F.lit(False))))
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (rank, one), (_, other) = self.levels.pop(), self.levels.pop()
-            first = one.union(other).groupBy("key", "segment").agg(F.min(F.struct("doc_id", "start", "strings")).alias("first"))
+            first = one.union(other).groupBy("key", "segment").agg(F.min(F.struct(*_DOCUMENT, "start", "strings")).alias("first"))
             merged = first.select("key", "segment", "first.*", F.lit(False).alias("repeat"), F.lit(False).alias("new"))
             self.levels.append((rank + 1, _saved(merged.sortWithinPartitions("key", "segment"))))
