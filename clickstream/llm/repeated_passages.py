@@ -221,7 +221,7 @@ class RepeatIndex:
         found = _saved(_merge_scan(everything))
         runs = found.where("not repeat").groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
         single = texts.join(runs, _DOCUMENT).select(*_DOCUMENT, "text", "new", "runs").mapInArrow(_single_strings, ENTRY)
-        repeats = found.where("repeat").union(_merge_scan(single).where("repeat"))
+        repeats = found.where("repeat").union(_saved(_merge_scan(single).where("repeat")))
         repeats = repeats.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "strings")).alias("repeats"))
         if keep:
             self._add(entries, documents)
