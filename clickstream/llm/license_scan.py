@@ -5,7 +5,7 @@ Two kinds of notices are found:
 
 - the name of a licence after words such as "under" or "terms of", after another licence and "or", or as a whole line;
 - passages similar to a template.  The similarity is the Dice coefficient of the sets of word bigrams.  Compared are a
-  text's lines and its paragraphs of several lines.
+  text's lines, its paragraphs of several lines, and the windows of each template's length at every word.
 
 Sets of sizes a and b reach a coefficient s only if they share at least s / (2 - s) times the size of either, so
 most passages are ruled out by counting the bigrams that occur in templates.  Null and empty texts hold no notices; repeated
@@ -33,6 +33,7 @@ _SYNONYMS = {
     "licensed": "licenced released distributed relicensed redistributed sublicensed",
     "license": "licence", "1": "v1", "2": "v2", "3": "v3", "4": "v4",
 }
+WINDOWS_AT_ONCE = 1024
 
 
 def _plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,16 +123,18 @@ class _Templates:
     """Compares sets of word bigrams with those of templates."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...], least: float) -> None:
-        self.licenses, self.least, grams, needed = [license for license, _ in templates], least, [], []
+        self.licenses, self.least, grams, needed, lengths = [license for license, _ in templates], least, [], [], []
         for _, text in templates:
             parts = [_words_of(part) for part in text.split("*")]
             runs, marked = run_hashes(np.concatenate(parts), 2), np.repeat(np.arange(len(parts)) % 2 == 1, [len(p) for p in parts])
             grams.append(np.unique(runs))
             needed.append(np.unique(runs[marked[1:]]))
+            lengths.append(len(marked))
         self.grams = np.unique(np.concatenate(grams))
         self.member, self.needed = (np.stack([np.isin(self.grams, own) for own in sets], 1).astype(np.float32) for sets in (grams, needed))
         self.sizes = self.member.sum(0)
         self.fewest = np.ceil(least / (2 - least) * self.sizes - 1e-6).astype(int)
+        self.lengths = {n: [t for t, own in enumerate(lengths) if own == n] for n in sorted(set(lengths))}
 
     def best(self, runs: np.ndarray) -> Iterator[tuple[int, int, str, float]]:
         """Row, shared less other bigrams, licence and coefficient of each row of bigrams that is similar to a template."""
@@ -150,7 +153,7 @@ class _Templates:
             yield k, int(gains[k, t]), self.licenses[t], float(scores[k, t])
 
     def notices(self, words: np.ndarray, texts: np.ndarray, first: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int, int, str, float]]:
-        """First word, end, gain, licence and coefficient of similar passages."""
+        """First word, end, gain, licence and coefficient of similar passages and windows."""
         runs = run_hashes(words, 2)
         at = np.minimum(np.searchsorted(self.grams, runs), len(self.grams) - 1)
         spots = np.flatnonzero(self.grams[at] == runs)
@@ -160,6 +163,17 @@ class _Templates:
             mine = np.unique(runs[first[k] : end[k] - 1])
             if known[k] * (2 - self.least) >= self.least * len(mine) - 1e-6:
                 yield from ((int(first[k]), int(end[k]), *found[1:]) for found in self.best(mine[None]))
+        for length, own in self.lengths.items():
+            places = spots[self.member[:, own].any(1)[at]]
+            fewest = self.fewest[own].min()
+            close = np.flatnonzero(places[fewest - 1 :] - places[: max(len(places) - fewest + 1, 0)] <= length - 2)
+            starts = np.unique(np.concatenate([np.zeros(0, int), *(np.arange(places[k + fewest - 1] - length + 2, places[k] + 1) for k in close.tolist())]))
+            starts = starts[(starts >= 0) & (starts + length <= len(words))]
+            starts = starts[starts + length <= texts[np.searchsorted(texts, starts, "right")]] if len(starts) else starts
+            for k in range(0, len(starts), WINDOWS_AT_ONCE):
+                part = starts[k : k + WINDOWS_AT_ONCE]
+                for row, *found in self.best(runs[part[:, None] + np.arange(length - 1)]):
+                    yield int(part[row]), int(part[row]) + length, *found
 
 
 def _passages(texts: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
