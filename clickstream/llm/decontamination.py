@@ -1,6 +1,7 @@
 """Documents that repeat passages of a benchmark, found by greedy string tiling.
 
-Texts are compared as lower-cased words of letters and digits.  A document and a benchmark item that share a run of five
+Texts are compared as lower-cased words of letters and digits.  In scripts that put no spaces between words, such as Chinese,
+Japanese and Thai, each character counts as a word.  A document and a benchmark item that share a run of five
 words are tiled: the longest common run of unmarked words becomes a tile and is marked in both, again and again, until no
 run of five is left.  Running Karp-Rabin hashes find the runs of each length.  The share of the item's words under tiles
 does not depend on their order, so reordered passages are caught too.
@@ -12,6 +13,7 @@ results, and rows with a null id are scanned like others.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import reduce
 
@@ -29,10 +31,36 @@ MATCHES = "doc_id long, item_id long, coverage double, tiles array<struct<item_w
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
+#: First and last characters of scripts without spaces between words: Thai and Lao, Burmese, Khmer, Tai, Javanese, Japanese and Chinese.
+_UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0x3005, 0x3007), (0x3021, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1B000, 0x1B16F))
+_BETWEEN_WORDS, _INSIDE_WORD, _WHOLE_WORD = range(3)
+#: What each character is; the last entry stands for the rarer Chinese ones from 0x20000 on.
+_KINDS = np.array([_BETWEEN_WORDS if unicodedata.category(chr(c))[0] in "PSZ" or c in (0x200B, 0xFEFF) else _INSIDE_WORD for c in range(0x20000)] + [_WHOLE_WORD], np.uint8)
+for _first, _last in _UNSPACED:
+    _KINDS[_first : _last + 1][_KINDS[_first : _last + 1] == _INSIDE_WORD] = _WHOLE_WORD
+
+
+def _spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words, and offsets of each text's words."""
+    inside, heads = _IN_WORD[data], np.flatnonzero(data >= 0xC0)
+    if not len(heads):
+        return word_spans(data, offsets, inside)
+    sizes = 2 + (data[heads] >= 0xE0) + (data[heads] >= 0xF0)
+    codes = data[heads].astype(np.int64) & (0x7F >> sizes)
+    for k in (1, 2, 3):
+        longer = sizes > k
+        codes[longer] = codes[longer] << 6 | data[heads[longer] + k] & 0x3F
+    kinds = _KINDS[np.minimum(codes, 0x20000)]
+    for k in range(4):
+        inside[heads[(kinds == _BETWEEN_WORDS) & (sizes > k)] + k] = False
+    whole = kinds == _WHOLE_WORD
+    starts, ends, _ = word_spans(data, np.unique(np.concatenate([offsets, heads[whole], (heads + sizes)[whole]])), inside)
+    return starts, ends, np.searchsorted(starts, offsets)
+
 
 def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and starts of the words in a block of texts, and the offsets of each text's words."""
-    starts, ends, words = word_spans(data, offsets, _IN_WORD[data])
+    starts, ends, words = _spans(data, offsets)
     return span_hashes(prefix_hashes(lower_case(data)), starts, ends), starts, words
 
 
