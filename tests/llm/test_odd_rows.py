@@ -12,6 +12,7 @@ from clickstream.llm.license_scan import license_notices
 from clickstream.llm.near_duplicates import near_duplicates
 from clickstream.llm.repeated_passages import RepeatIndex
 from clickstream.llm.secret_scan import with_secrets
+from corpus_pipeline import keep_one_of_each
 
 WORDS = [random.Random(8).choice(("river", "stone", "cloud", "lamp", "seven")) + str(k) for k in range(60)]
 PASSAGE = " ".join(WORDS)
@@ -44,6 +45,14 @@ def test_each_row_is_scanned(spark, odd):
     assert license_notices(odd.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark, odd):
+    other = " ".join(reversed(WORDS))
+    more = spark.createDataFrame([(None, other), (None, other), (1, f"{other} end"), (None, "alone"), (4, None)], "doc_id long, text string")
+    kept = keep_one_of_each(spark, odd.select("doc_id", "text").union(more), "").collect()
+    texts = [(1, PASSAGE), (1, f"{other} end"), (2, "Short.\nReleased under the MIT License.\n"), (2, ""), (3, PASSAGE[:150]), (4, None), (None, None), (None, "alone")]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, texts))
+
+
 def test_rows_of_one_id_and_different_texts_are_told_apart(odd):
     found = RepeatIndex().remove_repeats(odd, keep=False).collect()
     kept = sorted((r["doc_id"], r["n_bytes"], bytes(r["kept"]).decode()) for r in found)
