@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from clickstream.llm.byte_pairs import BytePairs
 from clickstream.llm.decontamination import benchmark_matches
+from clickstream.llm.filter_audit import filter_audit
 from clickstream.llm.language import train_language
 from clickstream.llm.license_scan import license_notices
+from clickstream.llm.merkle_manifest import merkle_proofs, proof_digest, root_from, row_digest
 from clickstream.llm.near_duplicates import near_duplicates
 from clickstream.llm.quality import GOOD_SCORE, train_quality
 from clickstream.llm.repeated_passages import RepeatIndex
 from clickstream.llm.samples import is_held_out
 from clickstream.llm.secret_scan import BASE_RULES, with_secrets
+from clickstream.llm.token_counts import token_count
 from clickstream.llm.toxicity import TOXIC_SCORE, train_toxicity
 from clickstream.llm.vector_search import nearest_neighbours
 
@@ -104,3 +107,30 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def merkle_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof of belonging to the table, and whether it holds for a copy that lost its line breaks.
+
+    The copy of every document whose id has an even crc32 comes without line breaks; the others come unchanged.
+    """
+    documents, columns = table(spark, tables_dir, "documents"), ("doc_id", "source", "lang", "n_chars")
+    bare = F.translate("text", "\n", "")
+    changed = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    digest = lambda text: row_digest(*[F.col(c) for c in columns], text)
+    leaves = documents.select("doc_id", "source", digest(F.col("text")).alias("leaf"), F.when(changed, digest(bare)).alias("changed_leaf"))
+    proofs = merkle_proofs(leaves).withColumn("folded_root", root_from(F.coalesce("changed_leaf", "leaf"), F.col("path")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def token_counts_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, limit: int = 1024) -> DataFrame:
+    """Size of every document in bytes and in tokens, and whether it is too long for a context of ``limit`` tokens."""
+    model = BytePairs.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    counted = table(spark, tables_dir, "documents").select("doc_id", size.alias("n_bytes"), token_count(model, F.col("text")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def filter_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order of applying them."""
+    return filter_audit(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
