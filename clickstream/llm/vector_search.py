@@ -8,8 +8,11 @@ The share is calibrated: on the bounded sample that the centroids come from, it
 true neighbours.  Clustered data need a few cells; vectors without structure need a large part of the index.
 
 Equal vectors are one entry with their smallest ids, so copies of one vector cost no more than a single one.  Cells are
-packed into groups of bounded size, large cells into several, and queries meet each group in blocks.  Vectors that are
-null or zero, hold null or non-finite components, or differ in length from the most common one take no part.
+packed into groups of bounded size, large cells into several.  Queries are packed by their own cells in the same way, so
+those in a block look at much the same groups, and a group goes only to the blocks that ask for it.
+
+Vectors that are null or zero, hold null or non-finite components, or differ in length from the most common one take no
+part.  An id that several rows share is searched for, and found, with the vector of each of them, but is never its own neighbour.  Repeated rows count once.
 """
 
 from __future__ import annotations
@@ -20,14 +23,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickstream.workspace import materialize
 
 SAMPLE_ROWS = 20_000
 GROUP_ROWS = 8_000
 QUERY_BLOCK = 2_000
+#: Error of fast distances, as a share of the largest squared length.
+ROUNDING = 1e-12
 
 
 def is_searchable(vector: Column) -> Column:
@@ -94,17 +101,40 @@ def fit_multi_index(sample: np.ndarray, recall: float, neighbours: int, centroid
         found.append(centres)
     index = MultiIndex((found[0], found[1]), 1.0)
     queries = random.permutation(len(sample))[:200]
-    true = np.argsort(_distances(sample[queries], sample), 1)[:, 1 : neighbours + 1]
-    cells = index.cells(sample)
+    distances, cells = _distances(sample[queries], sample), index.cells(sample)
     sizes, needed = np.bincount(cells, minlength=len(found[0]) * len(found[1])), []
-    for first, second, own in zip(*index.halves(sample[queries]), true, strict=True):
+    for first, second, near in zip(*index.halves(sample[queries]), distances, strict=True):
         order = np.fromiter(index.visited(first, second, sizes), np.int64)
         seen = np.zeros(len(sizes))
         seen[order] = np.cumsum(sizes[order])
-        needed.extend(seen[cells[own]])
+        for own in np.sort(near)[1 : neighbours + 1]:  # of neighbours at one distance, any can have the smallest id
+            needed.append(seen[cells[np.abs(near - own) <= ROUNDING * near.max()]].max())
     return MultiIndex(index.centroids, float(np.quantile(needed, recall)) / len(sample) if needed else 1.0)
 
 
+@dataclass(frozen=True)
+class Packing:
+    """Cells in groups of bounded size: small cells share a group, and a large one is cut into several."""
+
+    first: np.ndarray
+    parts: np.ndarray
+
+    @staticmethod
+    def of(sizes: np.ndarray, rows: int) -> Packing:
+        parts = np.maximum(-(-sizes // rows), 1)
+        first = np.where(parts > 1, 0, np.cumsum(np.where(parts > 1, 0, sizes)) // rows)
+        first[parts > 1] = first.max() + 1 + np.cumsum(parts[parts > 1]) - parts[parts > 1]
+        return Packing(first, parts)
+
+    def group(self, cell: Column, vector: Column) -> Column:
+        @F.arrow_udf("int")
+        def group_of(cell: pa.Array, key: pa.Array) -> pa.Array:
+            cell = cell.to_numpy()
+            return pa.array(self.first[cell] + key.to_numpy() % self.parts[cell], pa.int32())
+
+        return group_of(cell, F.pmod(F.xxhash64(vector), F.lit(1 << 30)))
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 10, recall: float = 0.95) -> DataFrame:
     """For each query its nearest other vectors: (query_id, rank, vec_id, score), score being the Euclidean distance.
 
@@ -112,7 +142,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
     vec_id.  Without searchable vectors the result is empty.
     """
     schema = "query_id long, rank int, vec_id long, score double"
-    valid = vectors.select("vec_id", "embedding", is_query.alias("is_query")).where(is_searchable(F.col("embedding")) & F.col("vec_id").isNotNull())
+    kind = "array<float>" if vectors.schema["embedding"].dataType == T.ArrayType(T.FloatType()) else "array<double>"
+    valid = vectors.select("vec_id", F.col("embedding").cast(kind).alias("embedding"), is_query.alias("is_query")).where(is_searchable(F.col("embedding")) & F.col("vec_id").isNotNull())
     common = valid.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if common is None:
         return vectors.sparkSession.createDataFrame([], schema)
@@ -121,76 +152,75 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
     index = fit_multi_index(_matrix(sampled, common["n"]), recall, neighbours)
 
     place = Window.partitionBy("embedding").orderBy("vec_id")
-    first = valid.withColumn("place", F.row_number().over(place)).where(F.col("place") <= neighbours + 1)
+    first = valid.withColumn("place", F.dense_rank().over(place)).where(F.col("place") <= neighbours + 1)
 
     @F.arrow_udf("int")
     def cell_of(embedding: pa.Array) -> pa.Array:
         return pa.array(index.cells(_matrix(embedding, index.length)), pa.int32())
 
-    distinct = first.groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
+    distinct = first.groupBy("embedding").agg(F.array_sort(F.collect_set("vec_id")).alias("ids"))
     entries = materialize(distinct.withColumn("cell", cell_of("embedding")))
-    sizes = np.zeros(len(index.centroids[0]) * len(index.centroids[1]), np.int64)
-    for row in entries.groupBy("cell").count().collect():  # at most 4,096 rows
-        sizes[row["cell"]] = row["count"]
-    blocks = np.maximum(-(-sizes // GROUP_ROWS), 1)  # groups of a large cell
-    group = np.where(blocks > 1, 0, np.cumsum(np.where(blocks > 1, 0, sizes)) // GROUP_ROWS)
-    group[blocks > 1] = group.max() + 1 + np.cumsum(blocks[blocks > 1]) - blocks[blocks > 1]
+    asked = materialize(valid.where("is_query").select("embedding").distinct().withColumn("cell", cell_of("embedding")))
+
+    def cell_sizes(rows: DataFrame) -> np.ndarray:
+        sizes = np.zeros(len(index.centroids[0]) * len(index.centroids[1]), np.int64)
+        for row in rows.groupBy("cell").count().collect():  # at most 4,096 rows
+            sizes[row["cell"]] = row["count"]
+        return sizes
 
-    queries = valid.where("is_query").select("embedding").distinct()
-    query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    asked = queries.select("embedding", F.xxhash64("embedding").alias("key"))
+    sizes = cell_sizes(entries)
+    groups, blocks = Packing.of(sizes, GROUP_ROWS), Packing.of(cell_sizes(asked), QUERY_BLOCK)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each query and group that it needs: the cells to look at."""
         for batch in batches:
-            rows, groups, cells = [], [], []
+            rows, parts, cells = [], [], []
             for k, (a, b) in enumerate(zip(*index.halves(_matrix(batch["embedding"], index.length)), strict=True)):
                 seen, wanted = 0, {}
                 for cell in index.visited(a, b, sizes):
-                    for g in range(group[cell], group[cell] + blocks[cell]):
-                        wanted.setdefault(g, []).append(cell)
+                    for part in range(groups.first[cell], groups.first[cell] + groups.parts[cell]):
+                        wanted.setdefault(part, []).append(cell)
                     seen += sizes[cell]
                     if seen >= index.share * sizes.sum() and seen > neighbours:
                         break
                 rows += [k] * len(wanted)
-                groups += wanted
+                parts += wanted
                 cells += wanted.values()
             taken = batch.take(pa.array(rows, pa.int64()))
-            yield pa.record_batch([taken["embedding"], taken["key"], pa.array(groups, pa.int32()), pa.array(cells, pa.list_(pa.int32()))], ["embedding", "key", "part", "cells"])
-
-    @F.arrow_udf("int")
-    def group_of(cell: pa.Array, key: pa.Array) -> pa.Array:
-        cell = cell.to_numpy()
-        return pa.array(group[cell] + key.to_numpy() % blocks[cell], pa.int32())
+            yield pa.record_batch([taken["embedding"], taken["block"], pa.array(parts, pa.int32()), pa.array(cells, pa.list_(pa.int32()))], ["embedding", "block", "part", "cells"])
 
-    block = F.pmod("key", F.lit(query_blocks)).cast("int").alias("block")
-    visits = asked.mapInArrow(visit, "embedding array<float>, key long, part int, cells array<int>").select("*", block)
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("block")
-    shelves = entries.select("embedding", "ids", "cell", group_of("cell", F.pmod(F.xxhash64("embedding"), F.lit(1 << 30))).alias("part")).select("*", every_block)
+    asked = asked.select("embedding", blocks.group(F.col("cell"), F.col("embedding")).alias("block"))
+    visits = materialize(asked.mapInArrow(visit, f"embedding {kind}, block int, part int, cells array<int>"))
+    shelves = entries.select("embedding", "ids", "cell", groups.group(F.col("cell"), F.col("embedding")).alias("part"))
+    shelves = shelves.join(visits.select("part", F.col("block").alias("asked_by")).distinct(), "part")
 
     def rank(queries: pa.Table, entries: pa.Table) -> pa.Table:
         queries, entries = queries.combine_chunks(), entries.combine_chunks()
         found: list[tuple[int, int, float]] = []
         if len(queries) and len(entries):
             x, y = (_matrix(t["embedding"].combine_chunks(), index.length) for t in (queries, entries))
+            ids = entries["ids"].combine_chunks().flatten().to_numpy()[np.cumsum([0, *pc.list_value_length(entries["ids"]).to_pylist()[:-1]])]
+            rounding = ROUNDING * max((x**2).sum(1).max(), (y**2).sum(1).max())
             cells, numbers = np.unique(entries["cell"].to_numpy(), return_inverse=True)
             for start in range(0, len(x), 256):
                 near = _distances(x[start : start + 256], y)
                 for k, wanted in enumerate(queries["cells"][start : start + 256].to_pylist()):
                     near[k, ~np.isin(cells, wanted)[numbers]] = np.inf
-                few = min(neighbours + 8, len(y))
-                best = np.argpartition(near, few - 1, 1)[:, :few]
-                exact = np.sqrt(((x[start : start + 256, None] - y[best]) ** 2).sum(2))
-                found += [(start + k, e, d) for k in range(len(best)) for e, d in zip(best[k].tolist(), exact[k].tolist(), strict=True) if near[k, e] < np.inf]
+                last = np.partition(near, min(neighbours, len(y) - 1), 1)[:, min(neighbours, len(y) - 1)]
+                for k, boundary in enumerate(last):  # everything within rounding of the boundary is measured exactly
+                    close = np.flatnonzero(near[k] <= boundary + rounding) if boundary < np.inf else np.flatnonzero(near[k] < np.inf)
+                    exact = np.sqrt(((x[start + k] - y[close]) ** 2).sum(1))
+                    best = np.lexsort((ids[close], exact))[: neighbours + 1]
+                    found += zip([start + k] * len(best), close[best].tolist(), exact[best].tolist(), strict=True)
         rows, at, score = zip(*found, strict=True) if found else ((), (), ())
         taken = queries["embedding"].take(pa.array(rows, pa.int64())), entries["ids"].take(pa.array(at, pa.int64()))
-        return pa.table({"embedding": taken[0].cast(pa.list_(pa.float32())), "ids": taken[1].cast(pa.list_(pa.int64())), "score": pa.array(score, pa.float64())})
+        return pa.table({"embedding": taken[0], "ids": taken[1].cast(pa.list_(pa.int64())), "score": pa.array(score, pa.float64())})
 
-    ranked = visits.groupBy("part", "block").cogroup(shelves.groupBy("part", "block")).applyInArrow(rank, "embedding array<float>, ids array<long>, score double")
+    ranked = visits.groupBy("part", "block").cogroup(shelves.groupBy("part", "asked_by")).applyInArrow(rank, f"embedding {kind}, ids array<long>, score double")
     nearest = Window.partitionBy("embedding").orderBy("score", F.col("ids")[0])
     ranked = ranked.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= neighbours + 1)
     hits = ranked.groupBy("embedding").agg(F.array_sort(F.collect_list(F.struct("score", "ids"))).alias("hits"))
     listed = F.slice(F.array_sort(F.flatten(F.transform("hits", lambda h: F.transform(h["ids"], lambda i: F.struct(h["score"].alias("score"), i.alias("vec_id")))))), 1, neighbours + 1)
     others = F.slice(F.filter("hits", lambda h: h["vec_id"] != F.col("query_id")), 1, neighbours)
-    answers = valid.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding").join(hits.select("embedding", listed.alias("hits")), "embedding")
+    answers = valid.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding").distinct().join(hits.select("embedding", listed.alias("hits")), "embedding")
     return answers.select("query_id", F.posexplode(others).alias("rank", "hit")).select("query_id", (F.col("rank") + 1).alias("rank"), "hit.vec_id", "hit.score")
