@@ -10,6 +10,7 @@ Layout under the table folder (Spark's readers skip names starting with ``_``)::
     <root>/_staging/run_id=<id>/event_date_kst=<day>/     the batch, hidden until published
     <root>/_backup/run_id=<id>/event_date_kst=<day>/      old rows of the days the run replaced
     <root>/_backup_log/run_id=<id>/                       per batch day: did it exist before
+    <root>/_day_log/event_date_kst=<day>/                 the run that last replaced the day
     <root>/_job_status/run_id=<id>/                       manifest of a finished run
 
 Order of a publish, each step a Spark job:
@@ -20,9 +21,10 @@ Order of a publish, each step a Spark job:
    the table is untouched;
 3. **back up** the live rows of the batch days (partition-pruned read) and record which days
    existed; finished before any day is replaced.  A retry of an unfinished run keeps the
-   backup it already took, since some of its days may already hold the new rows;
+   backup it already took of days that no other run has replaced since, as they may already hold
+   the new rows;
 4. **replace** the batch days with a dynamic partition overwrite from staging (optionally a
-   few days per job);
+   few days per job), after noting in the day log which run does so;
 5. write the **manifest** row last, then remove staging (a clean-up error is only reported).
 
 If step 4 or the manifest fails, the replaced days are restored from the backup, days the run
@@ -67,6 +69,8 @@ BACKUP_LOG_SCHEMA = T.StructType(
     ]
 )
 
+DAY_LOG_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), T.StructField(DAY_COLUMN, T.StringType())])
+
 #: Called with a step name and the days concerned; raising from it aborts the publish.
 StepHook = Callable[[str, Sequence[str]], None]
 
@@ -120,6 +124,10 @@ class TableLayout:
     def backup_log(self) -> str:
         return f"{self.root}/_backup_log"
 
+    @property
+    def day_log(self) -> str:
+        return f"{self.root}/_day_log"
+
     @property
     def manifest(self) -> str:
         return f"{self.root}/_job_status"
@@ -296,28 +304,33 @@ def _unfinished_backup(spark: SparkSession, layout: TableLayout, run_id: str) ->
     return log_rows
 
 
-def _days_loaded_since(spark: SparkSession, layout: TableLayout, run_id: str, recorded: dict[str, int]) -> set[str]:
-    """Days that another run has finished loading since they were backed up."""
-    others = run_history(spark, layout.root).where(F.col("run_id") != run_id)
-    loads = others.select(F.explode("partitions").alias("day"), "completed_at_epoch_millis").where(F.col("day").isin(list(recorded)))
-    latest = loads.groupBy("day").agg(F.max("completed_at_epoch_millis").alias("at")).collect()
-    return {r["day"] for r in latest if r["at"] >= recorded[r["day"]]}
+def _days_replaced_by(spark: SparkSession, layout: TableLayout, run_id: str) -> set[str]:
+    """Days that this run was the last to replace, or was about to."""
+    if not path_exists(spark, layout.day_log):
+        return set()
+    log_rows = spark.read.schema(DAY_LOG_SCHEMA).json(layout.day_log)
+    return {r[DAY_COLUMN] for r in log_rows.where(F.col("run_id") == run_id).collect()}
+
+
+def _log_days(spark: SparkSession, layout: TableLayout, run_id: str, days: Sequence[str]) -> None:
+    """Note that this run is the last to replace ``days``."""
+    rows = spark.createDataFrame([(run_id, d) for d in days], DAY_LOG_SCHEMA).coalesce(1)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN).json(layout.day_log)
 
 
 def backup_days(spark: SparkSession, layout: TableLayout, run_id: str, days: Sequence[str]) -> tuple[dict[str, bool], bool]:
     """Copy the live rows of ``days`` to the run's backup and record which days existed.
 
     Returns ({day: existed_before}, resumed).  An unfinished earlier attempt of the same run
-    keeps its backup, because some of its days may already hold this run's rows.  Days that
-    another run has finished loading since then hold that run's rows, so they are backed up anew.
+    keeps its backup of the days it was the last to replace, because they may already hold this
+    run's rows.  All other days hold the rows of other runs, so they are backed up anew.
     """
     previous = _unfinished_backup(spark, layout, run_id)
     if previous is None:
         return _copy_to_backup(spark, layout, run_id, days), False
     logged = {r[DAY_COLUMN]: r for r in previous.collect()}
-    stale = _days_loaded_since(spark, layout, run_id, {d: r["recorded_at_epoch_millis"] for d, r in logged.items()})
-    kept = {d: r for d, r in logged.items() if d not in stale}
-    # Days that the earlier attempt did not cover were never touched by it.
+    own = _days_replaced_by(spark, layout, run_id)
+    kept = {d: r for d, r in logged.items() if d in own}
     fresh = [d for d in days if d not in kept]
     if fresh:
         return _copy_to_backup(spark, layout, run_id, fresh, kept), bool(kept)
@@ -417,6 +430,7 @@ def publish(
         hook("backed_up", days)
 
     try:
+        _log_days(spark, layout, run_id, days)
         replace_days(spark, layout, staging_path, days, days_per_job, hook)
         completed = write_manifest(spark, layout, run_id, output_path or layout.root, days)
     except Exception:

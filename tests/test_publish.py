@@ -167,6 +167,39 @@ def test_retry_after_another_load_keeps_its_rows(spark, table, error):
     assert rows(spark, TableLayout(table).backup("r1")) == OTHER
 
 
+@pytest.mark.parametrize("error", [Boom, Stop])
+def test_retry_after_a_load_whose_run_id_was_used_again_keeps_its_rows(spark, table, error):
+    """As above, but the other run id has loaded another day since, as a stream does with every micro-batch."""
+    batch = spark.createDataFrame(BATCH, SCHEMA)
+
+    def fail(step, days):
+        if step == "replaced":
+            raise error()
+
+    with pytest.raises(error):
+        publish(batch, table, "r1", days_per_job=1, hook=fail, schema=SCHEMA)
+    for rows_of_a_load in (OTHER, [(90, "2024-01-04")]):
+        publish(spark.createDataFrame(rows_of_a_load, SCHEMA), table, "stream", schema=SCHEMA)
+    with pytest.raises(Boom):
+        publish(batch, table, "r1", hook=lambda step, days: fail_on_replace(step), schema=SCHEMA)
+    assert rows(spark, table) == [(1, "2024-01-01"), *OTHER, (90, "2024-01-04")]
+
+
+def test_retry_keeps_rows_of_a_run_that_stopped_midway(spark, table):
+    """Both runs stop after replacing a day; the first is retried and fails, so the second one's rows return."""
+
+    def stop(step, days):
+        if step == "replaced":
+            raise Stop()
+
+    for run, batch in (("r1", BATCH), ("r2", OTHER)):
+        with pytest.raises(Stop):
+            publish(spark.createDataFrame(batch, SCHEMA), table, run, days_per_job=1, hook=stop, schema=SCHEMA)
+    with pytest.raises(Boom):
+        publish(spark.createDataFrame(BATCH, SCHEMA), table, "r1", hook=lambda step, days: fail_on_replace(step), schema=SCHEMA)
+    assert rows(spark, table) == [(1, "2024-01-01"), OTHER[0]]
+
+
 def fail_on_replace(step):
     if step == "replaced":
         raise Boom("injected")
