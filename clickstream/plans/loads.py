@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from clickstream.functions.timecols import DEFAULT_ZONE, add_time_columns
 from clickstream.operators import checks
-from clickstream.operators.sessionize import DEFAULT_GAP_SECONDS, sessionize
+from clickstream.operators.sessionize import (
+    DEFAULT_GAP_SECONDS,
+    DEFAULT_TIE_BREAK,
+    SESSION_COLUMNS,
+    STABLE_TIE_BREAK,
+    add_session_columns,
+    sessionize,
+)
 from clickstream.plans.csv_files import csv_rows, validate_files
 from clickstream.schema import RAW_EVENTS, SESSIONIZED_COLUMNS
 from clickstream.sinks.publish import (
@@ -34,6 +41,7 @@ from clickstream.sinks.publish import (
     stage_batch,
     write_day_partitions,
 )
+from clickstream.sinks.weekly_report import read_weekly_report, refresh_weekly_report, save_weekly_report
 from clickstream.sources.tables import event_csv_lines, load_runs, redelivered_csv_lines, shop_events
 from clickstream.workspace import materialize, new_work_dir
 
@@ -303,13 +311,50 @@ def load_accepted_csv_files_job(spark: SparkSession, tables_dir: str) -> DataFra
     return read_published(spark, root)
 
 
+def _load_redelivered(spark: SparkSession, tables_dir: str, root: str) -> PublishResult | None:
+    """Load the redelivered files that pass validation and report the others."""
+    result, held_back = load_accepted_csv(redelivered_csv_lines(spark, tables_dir), root, "redelivered_files")
+    for row in held_back.orderBy("file_name").toLocalIterator():
+        log.warning("held back %s: %d of %d rows have no day", row["file_name"], row["null_day_rows"], row["data_rows"])
+    return result
+
+
 def load_redelivered_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table of all shop events after the redelivered daily files that pass validation replaced their days."""
     root = new_work_dir(spark, "redelivered")
     load_events(shop_events(spark, tables_dir), root, "monthly_files")
-    _, held_back = load_accepted_csv(redelivered_csv_lines(spark, tables_dir), root, "redelivered_files")
-    for row in held_back.orderBy("file_name").toLocalIterator():
-        log.warning("held back %s: %d of %d rows have no day", row["file_name"], row["null_day_rows"], row["data_rows"])
+    _load_redelivered(spark, tables_dir, root)
+    return read_published(spark, root)
+
+
+def refresh_weekly_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved weekly activity report after redelivered files replaced some days: only the weeks they touch are computed anew."""
+    root, report = new_work_dir(spark, "corrected"), new_work_dir(spark, "weekly_report")
+    load_events(shop_events(spark, tables_dir), root, "monthly_files")
+    save_weekly_report(spark, root, report)
+    load = _load_redelivered(spark, tables_dir, root)
+    if load:
+        refresh_weekly_report(spark, root, report, load)
+    return read_weekly_report(spark, report)
+
+
+def rebuild_sessions(spark: SparkSession, root: str, run_id: str | None = None, gap_seconds: int = DEFAULT_GAP_SECONDS) -> PublishResult:
+    """Sessionize all rows of a published table together and publish them in place.
+
+    A load numbers the sessions of its own batch, so after a correction some are cut, and numbers repeat, at the edges of the
+    days it replaced.  The stored times are used as they are; the delivered files are not needed.
+    """
+    stored = read_published(spark, root).drop(*SESSION_COLUMNS)
+    sessions = add_session_columns(stored, gap_seconds, tie_break=(*DEFAULT_TIE_BREAK, *STABLE_TIE_BREAK))
+    return publish(sessions.select(*SESSIONIZED_COLUMNS), root, run_id)
+
+
+def rebuild_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of all shop events after redelivered files replaced some days and its sessions were made whole again."""
+    root = new_work_dir(spark, "rebuilt")
+    load_events(shop_events(spark, tables_dir), root, "monthly_files")
+    _load_redelivered(spark, tables_dir, root)
+    rebuild_sessions(spark, root, "rebuilt_sessions")
     return read_published(spark, root)
 
 

@@ -83,6 +83,28 @@ UNION ALL
 SELECT {_TABLE_COLUMNS} FROM old_sessionized
 WHERE event_date_kst NOT IN (SELECT event_date_kst FROM new_sessionized)"""
 
+# CTEs: the table that the redelivered files leave (corrected), and all of its rows sessionized together (sessionized).
+_CORRECTED_WITH = _REDELIVERED_WITH + f""",
+corrected AS (
+  SELECT {_TABLE_COLUMNS} FROM new_sessionized
+  UNION ALL
+  SELECT {_TABLE_COLUMNS} FROM old_sessionized
+  WHERE event_date_kst NOT IN (SELECT event_date_kst FROM new_sessionized)),
+stored_events AS (
+  SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session FROM corrected),
+""" + sessionized_ctes("stored_events", 300, "all_")
+
+REBUILD_SESSIONS_SQL = _CORRECTED_WITH + f"SELECT {_TABLE_COLUMNS} FROM all_sessionized"
+
+REFRESH_WEEKLY_REPORTS_SQL = _CORRECTED_WITH + """,
+counted AS (
+  SELECT CAST(date_trunc('week', CAST(event_date_kst AS DATE)) AS DATE) AS week_start_kst, user_id, NULL AS session
+  FROM corrected
+  UNION ALL
+  SELECT CAST(date_trunc('week', session_start_time_kst) AS DATE), NULL, generated_session_id FROM corrected)
+SELECT week_start_kst, count(DISTINCT user_id) AS wau_by_user_id, count(DISTINCT session) AS wau_by_generated_session_id
+FROM counted GROUP BY 1"""
+
 _EVENT_COLUMNS = (
     "event_date_kst, event_time_utc, event_type, product_id, category_id, category_code, brand, price, user_id, user_session"
 )

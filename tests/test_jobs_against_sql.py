@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickstream.plans import catalog_jobs, csv_files, csv_sql, loads, loads_sql, sessions, sessions_sql
+from clickstream.plans import catalog_jobs, csv_files, csv_sql, insights, insights_sql, loads, loads_sql, sessions, sessions_sql
 from tests import duck_compare as compare
 
 PAIRS = {
@@ -63,6 +63,11 @@ PAIRS = {
     "load_accepted_csv_files": (loads.load_accepted_csv_files_job, loads_sql.LOAD_ACCEPTED_CSV_FILES_SQL),
     "load_redelivered_files": (loads.load_redelivered_files_job, loads_sql.LOAD_REDELIVERED_FILES_SQL),
     "redelivery_differences": (loads.redelivery_differences_job, loads_sql.REDELIVERY_DIFFERENCES_SQL),
+    "rebuild_sessions": (loads.rebuild_sessions_job, loads_sql.REBUILD_SESSIONS_SQL),
+    "refresh_weekly_reports": (loads.refresh_weekly_reports_job, loads_sql.REFRESH_WEEKLY_REPORTS_SQL),
+    "price_before_purchase": (insights.price_before_purchase_job, insights_sql.PRICE_BEFORE_PURCHASE_SQL),
+    "products_bought_together": (insights.products_bought_together_job, insights_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "peak_sessions_by_day": (insights.peak_sessions_by_day_job, insights_sql.PEAK_SESSIONS_BY_DAY_SQL),
 }
 
 # The full list on the smallest scale; the session queries also on the odd copy (nulls, repeats).
@@ -71,7 +76,8 @@ CASES = [("sf0.001", n) for n in PAIRS] + [
                          "sessions_per_gap", "csv_line_audit", "validate_batch", "replace_partitions",
                          "top_users_by_week", "late_rows_by_file", "session_size_histogram", "weekly_category_sales",
                          "weekly_purchase_funnel", "weekly_user_retention", "load_redelivered_files",
-                         "redelivery_differences")
+                         "redelivery_differences", "rebuild_sessions", "refresh_weekly_reports", "price_before_purchase",
+                         "products_bought_together", "peak_sessions_by_day")
 ]
 
 
