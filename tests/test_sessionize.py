@@ -1,6 +1,7 @@
 import datetime as dt
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -10,30 +11,12 @@ from clickstream.functions.timecols import local_date, to_local_time, utc_instan
 from clickstream.operators.sessionize import add_session_columns, sessionize
 from clickstream.schema import RAW_EVENTS
 
-SAMPLE = [
-    # The seven-row shop sample: gaps of 180, 360, 299 and 300 s, a local midnight and a month change.
-    (700000101, "2023-05-09 00:00:00 UTC"),
-    (700000101, "2023-05-09 00:03:00 UTC"),
-    (700000101, "2023-05-09 00:09:00 UTC"),
-    (700000202, "2023-05-09 15:00:00 UTC"),
-    (700000202, "2023-05-09 15:04:59 UTC"),
-    (700000202, "2023-05-09 15:09:59 UTC"),
-    (700000303, "2023-05-31 18:00:00 UTC"),
-]
-
-SAMPLE_EXPECTED = [
-    (700000101, None, 1, 1, "700000101_20230509090000_000001"),
-    (700000101, 180, 0, 1, "700000101_20230509090000_000001"),
-    (700000101, 360, 1, 2, "700000101_20230509090900_000002"),
-    (700000202, None, 1, 1, "700000202_20230510000000_000001"),
-    (700000202, 299, 0, 1, "700000202_20230510000000_000001"),
-    (700000202, 300, 1, 2, "700000202_20230510000959_000002"),
-    (700000303, None, 1, 1, "700000303_20230601030000_000001"),
-]
+#: Seconds between two events of a user, and whether the second one starts a session.
+GAPS = {0: 0, 1: 0, 299: 0, 300: 1, 301: 1, 86_400: 1}
 
 
 def raw_events(spark, pairs):
-    rows = [(t, "view", 1000000 + i, 2053013555631882655, "a.b", "brand", 1.0, u, "sess") for i, (u, t) in enumerate(pairs)]
+    rows = [(t, "view", i, 42, "a.b", "brand", 1.0, u, "sess") for i, (u, t) in enumerate(pairs)]
     return spark.createDataFrame(rows, RAW_EVENTS)
 
 
@@ -45,16 +28,19 @@ def result(df):
     return sorted(rows, key=str)
 
 
-def test_seven_row_shop_sample(spark):
-    out = sessionize(raw_events(spark, SAMPLE))
-    assert result(out) == sorted(SAMPLE_EXPECTED, key=str)
-    days = sorted(r[0] for r in out.select("event_date_kst").collect())
-    assert days == ["2023-05-09"] * 3 + ["2023-05-10"] * 3 + ["2023-06-01"]
-
-
-def test_seven_row_shop_sample_split_into_buckets(spark):
-    out = sessionize(raw_events(spark, SAMPLE), rows_per_bucket=1)
-    assert result(out) == sorted(SAMPLE_EXPECTED, key=str)
+@pytest.mark.parametrize("rows_per_bucket", [1, 1_000_000])
+def test_a_gap_of_the_threshold_starts_a_session(spark, rows_per_bucket):
+    """A user for each gap, with a third event one second after the second; the first one is at 23:59:30 in Seoul."""
+    first = dt.datetime(2021, 6, 30, 14, 59, 30)
+    times = {gap: [first, first + dt.timedelta(seconds=gap), first + dt.timedelta(seconds=gap + 1)] for gap in GAPS}
+    out = sessionize(raw_events(spark, [(gap, f"{t} UTC") for gap, own in times.items() for t in own]), rows_per_bucket=rows_per_bucket)
+    expected = []
+    for gap, starts in GAPS.items():
+        start = first + dt.timedelta(hours=9, seconds=gap if starts else 0)
+        own = f"{gap}_{start:%Y%m%d%H%M%S}_{1 + starts:06d}"
+        expected += [(gap, None, 1, 1, f"{gap}_20210630235930_000001"), (gap, gap, starts, 1 + starts, own), (gap, 1, 0, 1 + starts, own)]
+    assert result(out) == sorted(expected, key=str)
+    assert {r[0] for r in out.where("user_id = 301").select("event_date_kst").collect()} == {"2021-06-30", "2021-07-01"}
 
 
 # Edge cases on a frame that already has times (fractions allowed); ties break on event_id.
