@@ -184,7 +184,7 @@ def test_session_invariants(spark, data_root):
 def test_long_sequences_are_never_cut(spark):
     from clickstream.operators.sessionize import SEQ_OFFSET, START_OVERRIDE
 
-    late = raw_events(spark, SAMPLE[:1]).withColumn(SEQ_OFFSET, F.lit(1234566).cast("long"))
+    late = raw_events(spark, [(8, "2021-06-30 10:00:00 UTC")]).withColumn(SEQ_OFFSET, F.lit(1234566).cast("long"))
     out = sessionize(late.withColumn(START_OVERRIDE, F.lit(None).cast("timestamp_ntz")))
     assert out.first()["generated_session_id"].endswith("_1234567")
 
