@@ -45,11 +45,11 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Language of every document, from a model that saw no held-out document."""
+    """Language of every document, from a model that saw no held-out document, and whether it is no more than a guess."""
     documents = table(spark, tables_dir, "documents")
     held_out = is_held_out(F.col("doc_id"))
     found = train_language(documents.where(~held_out)).predict(F.col("text"))
-    return documents.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+    return documents.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.rejected")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 A text is the mean of the embeddings of its 3- and 4-byte subwords, hashed to a fixed number of buckets; a linear
 softmax over that mean names the language.  Both are trained together by stochastic gradient descent in numpy
-on a bounded sample.  Rows kept aside set the softmax's temperature and the confidence below which a text is
-rejected as undetermined.
+on a sample of every language.  Rows kept aside set the softmax's temperature and the confidence below which a
+language is rejected as a mere guess.
 
-Texts that are null or hold no letter are ``und`` with score 0, and so is everything if no language was learned.
+Texts that are null or hold no letter are ``und`` with score 0 and rejected, and so is everything if no language was learned.
 Whole texts are read, without a shuffle, and repeated rows get equal results.
 """
 
@@ -58,7 +58,7 @@ class LanguageModel:
         return chances / chances.sum(1, keepdims=True)
 
     def predict(self, text: Column) -> Column:
-        """Struct of language and score for each whole text."""
+        """Struct of language, score, and whether the language is rejected, for each whole text."""
         names = np.array([*self.languages, UNDETERMINED], object)
 
         @F.arrow_udf("struct<language: string, score: double>")
@@ -68,21 +68,22 @@ class LanguageModel:
                 chances = self.chances(subword_counts(texts[start : start + 512]))
                 here = slice(start, start + len(chances))
                 best[here], score[here] = chances.argmax(1), chances.max(1)
-            best[score < self.least_confidence] = len(names) - 1
             return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["language", "score"])
 
         found = predicted(text)
         readable = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-        return F.struct(F.when(readable, found["language"]).otherwise(UNDETERMINED).alias("language"), F.when(readable, found["score"]).otherwise(0.0).alias("score"))
+        score = F.when(readable, found["score"]).otherwise(0.0)
+        rejected = (score < self.least_confidence) | (score == 0)
+        return F.struct(F.when(readable, found["language"]).otherwise(UNDETERMINED).alias("language"), score.alias("score"), rejected.alias("rejected"))
 
 
-def train_language(documents: DataFrame, per_language: int = 800, max_languages: int = 100, width: int = 16, epochs: int = 12, accepted_accuracy: float | None = None) -> LanguageModel:
-    """Train on about ``per_language`` documents of each of the ``max_languages`` most frequent languages at most.
+def train_language(documents: DataFrame, per_language: int = 800, width: int = 16, epochs: int = 12, accepted_accuracy: float = 0.99) -> LanguageModel:
+    """Train on about ``per_language`` documents of each language at most.
 
-    ``documents`` has doc_id, text and lang.  With ``accepted_accuracy``, texts whose confidence is too low for
-    that accuracy among accepted texts kept aside are rejected; without it, none is for its confidence.
+    ``documents`` has doc_id, text and lang.  Languages are rejected below the least confidence at which
+    ``accepted_accuracy`` of the accepted texts kept aside are right.
     """
-    sample = bounded_sample(documents.select("doc_id", "lang").where("text is not null"), "doc_id", "lang", per_language, max_languages)
+    sample = bounded_sample(documents.select("doc_id", "lang").where("text is not null"), "doc_id", "lang", per_language)
 
     @F.arrow_udf("struct<buckets: array<int>, shares: array<float>>")
     def sparse(texts: pa.Array) -> pa.Array:
@@ -139,8 +140,6 @@ def train_language(documents: DataFrame, per_language: int = 800, max_languages:
 
     temperature = min(np.geomspace(0.05, 20, 40), key=loss)
     model = LanguageModel(languages, model.table, float(temperature), 0.0)
-    if accepted_accuracy is None:
-        return model
     chances = model.chances(shares)
     order = np.argsort(-chances.max(1))
     right = (chances.argmax(1) == goal[kept])[order]

@@ -2,9 +2,9 @@
 
 Each document is the set of its distinct word shingles, and its signature holds 64 MinHash values of 16 bits.  Two
 sets of similarity s differ in a share 1 - s of the values on average, so nearly all pairs from 0.8 on (all but one
-in ten thousand at 0.8 itself, fewer above) differ in at most 25 places.  The join finds every pair within that distance:
+in ten million at 0.8 itself, fewer above) differ in at most 31 places.  The join finds every pair within that distance:
 
-1. The signature is cut into 13 chunks.  Of 25 differences, some chunk gets at most one, by the pigeonhole principle.
+1. The signature is cut into 16 chunks.  Of 31 differences, some chunk gets at most one, by the pigeonhole principle.
    So each chunk is entered once for each place that may be wrong, without that place; two signatures within
    the distance share an entry.
 2. Signatures that share an entry meet in the group of the smallest id among them, where their distance is measured.
@@ -33,7 +33,7 @@ from clickstream.llm.textbytes import mix, prefix_hashes, span_hashes, text_bloc
 from clickstream.workspace import materialize
 
 VALUES = 64
-MAX_DISTANCE = 25
+MAX_DISTANCE = 31
 CHUNKS = np.array_split(np.arange(VALUES), MAX_DISTANCE // 2 + 1)
 
 _random = np.random.Generator(np.random.PCG64(3))

@@ -182,18 +182,19 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = 6_0
     """Train on about ``per_label`` labelled documents of each class at most.
 
     ``documents`` has doc_id and text, ``labels`` has doc_id and toxic (1 or 0; null is left out).  Every
-    fourth sampled row is kept from the trees and calibrates them.  Without labels, every score is near 0.
+    fourth sampled row is kept from the lexicon and the trees and calibrates them.  Without labels, every score is near 0.
     """
     sample = bounded_sample(labels.select("doc_id", "toxic"), "doc_id", "toxic", per_label, max_labels=2)
     rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    lexicon = learn_lexicon(rows)
+    aside = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(4)) == 3
+    lexicon = learn_lexicon(rows.where(~aside))
     features = feature_column(lambda texts: toxicity_features(texts, lexicon), F.col("text"))
-    found = rows.select("doc_id", "toxic", "weight", features.alias("features")).toPandas().sort_values("doc_id")
+    found = rows.select("doc_id", "toxic", "weight", aside.alias("aside"), features.alias("features")).toPandas().sort_values("doc_id")
     x = np.array(found["features"].tolist(), float).reshape(len(found), N_FEATURES)
     y, weights = found["toxic"].to_numpy(float), found["weight"].to_numpy(float)
-    if not len(x):
-        x, y, weights = np.zeros((1, N_FEATURES)), np.zeros(1), np.ones(1)
-    aside = np.arange(len(x)) % 4 == 3
+    aside = found["aside"].to_numpy(bool)
+    if aside.all():
+        x, y, weights, aside = np.zeros((1, N_FEATURES)), np.zeros(1), np.ones(1), np.zeros(1, bool)
     trees = fit_boosted_trees(x[~aside], y[~aside], weights[~aside])
     if not aside.any():
         aside = ~aside

@@ -49,14 +49,29 @@ def test_language_is_right_on_held_out_documents(spark, labelled):
     rows = labelled.select("doc_id", "lang", is_held_out(F.col("doc_id")).alias("held_out"), found.alias("f")).collect()
     held = [r for r in rows if r["held_out"] and r["doc_id"] < 1000]
     assert np.mean([r["f"]["language"] == r["lang"] for r in held]) > 0.95
-    assert all(tuple(r["f"]) == ("und", 0.0) for r in rows if r["doc_id"] >= 1000)
+    assert all(tuple(r["f"]) == ("und", 0.0, True) for r in rows if r["doc_id"] >= 1000)
     nothing = train_language(labelled.limit(0)).predict(F.col("text"))
     assert labelled.select(nothing["language"].alias("l")).distinct().collect()[0][0] == "und"
 
 
-def test_low_confidence_is_rejected(spark, labelled):
-    strict = train_language(labelled, accepted_accuracy=1.01).predict(F.col("text"))
-    assert {r[0] for r in labelled.select(strict["language"]).collect()} == {"und"}
+def test_guesses_are_rejected(spark, labelled):
+    noise = [(2000 + k, " ".join("".join(random.Random(9 * k + w).choices("qxzjkvwy", k=5)) for w in range(9)), random.Random(k).choice(("en", "de"))) for k in range(600)]
+    rows = labelled.select("doc_id", "text", "lang").where("doc_id < 1000").union(spark.createDataFrame(noise, "doc_id long, text string, lang string"))
+    found = train_language(rows.where("doc_id % 4 < 2")).predict(F.col("text"))
+    tested = rows.where("doc_id % 4 >= 2").select("doc_id", found["rejected"].cast("int").alias("rejected")).toPandas()
+    rejected = tested.groupby(tested["doc_id"] >= 2000)["rejected"].mean()
+    assert rejected[False] < 0.05 and rejected[True] > 0.6
+    everything = labelled.select(train_language(labelled, accepted_accuracy=1.01).predict(F.col("text"))["rejected"].alias("r")).distinct().collect()
+    assert [r["r"] for r in everything] == [True]
+
+
+def test_every_language_is_learned(spark):
+    """A hundred and twenty made-up languages, each with an alphabet of three letters of its own."""
+    letters = [chr(0x4E00 + k) for k in range(360)]
+    rows = [(20 * k + n, " ".join("".join(random.Random(100 * k + n + w).choices(letters[3 * k : 3 * k + 3], k=4)) for w in range(12)), f"x{k}") for k in range(120) for n in range(20)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = documents.select("lang", train_language(documents).predict(F.col("text"))["language"].alias("found")).collect()
+    assert len({r["found"] for r in found}) > 100 and np.mean([r["lang"] == r["found"] for r in found]) > 0.8
 
 
 def test_sample_is_bounded_and_weighted(spark):
