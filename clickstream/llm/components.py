@@ -55,38 +55,87 @@ def spanning_edges(links: Callable[[int], np.ndarray], ids: np.ndarray) -> list[
     return edges
 
 
-def links_within_groups(members: DataFrame, payload: str, linker: Callable[[pa.Array], Callable[[int], np.ndarray]], size_of: DataFrame | None = None, block: int = 2_000, rows_per_task: int = 4_000) -> DataFrame:
-    """Edges (a, b) that connect the linked members of each group.
+def _tasks(rows: DataFrame, payload: str, parts: int, work: Callable[[pa.Array, np.ndarray, np.ndarray], list[tuple[int, int]]]) -> DataFrame:
+    """Edges (a, b) from ``work`` on each part of ``rows`` (part, id, is_first, payload); small parts share a task.
 
-    ``members`` has group, id and the payload to compare.  Small groups share tasks.  A group of more than ``block``
-    members is cut into blocks by a hash of the id, and every pair of blocks is a task's work, so no task holds more
-    than a bounded number of rows and no pair of members is missed.  Only connecting edges leave a task.  ``size_of`` is a
-    narrower table with a row for each member's group, where counting ``members`` would be costly.
+    ``work`` gets the part's payloads, ids and is_first marks, in order of the ids.
     """
-    size_of = members.select("group") if size_of is None else size_of
-    sizes = size_of.groupBy("group").count()
-    large = sizes.where(F.col("count") > block).select("group", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
-    total = size_of.count()
-    spread = (
-        members.join(large, "group", "left")
-        .withColumn("pair", F.explode(F.when(F.col("blocks").isNull(), F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(pairs)))
-        .withColumn("part", F.xxhash64("group", "pair"))
-        .withColumn("task", F.pmod("part", F.lit(max(1, total // rows_per_task))))
-    )
 
     def connect(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        part, ids = table["part"].to_numpy(), table["id"].to_numpy()
+        part, ids, is_first = (table[c].to_numpy() for c in ("part", "id", "is_first"))
         order = np.lexsort((ids, part))
         cuts = np.flatnonzero(np.diff(part[order], prepend=~part[order[:1]])).tolist() + [len(order)]
         edges = []
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             if end - start > 1:
-                rows = order[start:end]
-                edges += spanning_edges(linker(table[payload].take(pa.array(rows)).combine_chunks()), ids[rows])
+                own = order[start:end]
+                edges += work(table[payload].take(pa.array(own)).combine_chunks(), ids[own], is_first[own])
         a, b = zip(*edges, strict=True) if edges else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return spread.select("task", "part", "id", payload).groupBy("task").applyInArrow(connect, "a long, b long")
+    task = F.pmod("part", F.lit(max(1, parts))).alias("task")
+    return rows.select(task, "part", "id", "is_first", payload).groupBy("task").applyInArrow(connect, "a long, b long")
+
+
+def _with_group(members: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of ``groups`` to their members.  Each group has 64 copies for as many shares of its ids, so that no task gets a whole group."""
+    share = F.pmod(F.xxhash64("id"), F.lit(64)).cast("int")
+    copies = groups.select("*", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("share"))
+    return members.withColumn("share", share).join(copies, ["group", "share"], how).drop("share")
+
+
+def links_within_groups(members: DataFrame, payload: str, linker: Callable[[pa.Array], Callable[[int], np.ndarray]], size_of: DataFrame | None = None, block: int = 2_000, rows_per_task: int = 4_000, first: int = 8) -> DataFrame:
+    """Edges (a, b) that connect the linked members of each group.
+
+    ``members`` has group, id and the payload to compare.  Small groups share tasks.  A group of more than ``block``
+    members is cut into blocks by a hash of the id, so no task holds more than a bounded number of rows:
+
+    1. Every block is compared with the first few members of its group.  Those linked with the very first one, and all
+       members linked with any of these, are one component.
+    2. The other members are compared with every block of the group.  So the work grows with the group's size times the number of
+       members outside of that component, which for many copies of one text is small.  No link between two components is missed.
+
+    Only connecting edges leave a task.  ``size_of`` is a narrower table with a row for each member's group, where counting
+    ``members`` would be costly.
+    """
+    size_of = members.select("group") if size_of is None else size_of
+    total, sizes = size_of.count(), size_of.groupBy("group").count()
+    large = materialize(sizes.where(F.col("count") > block).select("group", F.ceil(F.col("count") / block).cast("int").alias("blocks")))
+    nothing = F.lit(False).alias("is_first")
+    whole = lambda rows: _tasks(rows.select(F.xxhash64("group").alias("part"), "id", nothing, payload), payload, total // rows_per_task, lambda p, ids, _: spanning_edges(linker(p), ids))
+    if large.isEmpty():
+        return whole(members)
+
+    members = materialize(_with_group(members.select("group", "id", payload), large, "left"))
+    cut = members.where("blocks is not null").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+
+    def to_every_block(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    earliest = cut.groupBy("group", "own").agg(F.slice(F.array_sort(F.collect_list("id")), 1, first).alias("ids"))
+    earliest = earliest.groupBy("group").agg(F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, first).alias("ids"))
+    cut = _with_group(cut, earliest.select("group", F.col("ids")[0].alias("head")))
+    heads = cut.join(earliest.select("group", F.explode("ids").alias("id")), ["group", "id"], "left_semi")
+    part = F.xxhash64("group", "own").alias("part")
+    with_heads = to_every_block(heads).select(part, "id", F.lit(True).alias("is_first"), payload).union(cut.select(part, "id", nothing, payload))
+
+    def to_heads(payloads: pa.Array, ids: np.ndarray, is_first: np.ndarray) -> list[tuple[int, int]]:
+        links, heads = linker(payloads), np.flatnonzero(is_first)
+        linked = links(heads[0])
+        for k in heads[1:]:
+            if linked[k] and not linked.all():
+                linked = linked | links(k)
+        return [(int(i), int(ids[heads[0]])) for i in np.unique(ids[linked])]
+
+    joined = materialize(_tasks(with_heads, payload, total // rows_per_task, to_heads))
+    others = cut.join(joined.select(F.col("a").alias("id"), F.col("b").alias("head")).distinct(), ["id", "head"], "left_anti")
+    # The others of a group are cut into parts too, and each part meets each block.
+    counts = others.groupBy("group").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"))
+    others = materialize(_with_group(others, counts).withColumn("of", F.pmod(F.xxhash64(F.lit("part"), "id"), F.col("parts")).cast("int")))
+    part = F.xxhash64("group", "own", "of").alias("part")
+    meeting = to_every_block(others).select(part, "id", F.lit(True).alias("is_first"), payload)
+    asked = _with_group(cut, counts).withColumn("of", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    meeting = meeting.union(asked.select(part, "id", nothing, payload))
+    compared = _tasks(meeting, payload, total // rows_per_task, lambda p, ids, _: spanning_edges(linker(p), ids))
+    return whole(members.where("blocks is null")).union(joined).union(compared)
