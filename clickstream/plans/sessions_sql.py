@@ -273,3 +273,13 @@ FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort) GROUP BY 1, 2
 DAILY_ACTIVE_USERS_SQL = SESSIONIZED_WITH + """
 SELECT event_date_kst, CAST(count(DISTINCT user_id) AS BIGINT) AS dau_by_user_id
 FROM sessionized GROUP BY 1 ORDER BY 1"""
+
+ABANDONED_CARTS_SQL = SESSIONIZED_WITH + """,
+ended AS (
+  SELECT generated_session_id, user_id, max(event_time_kst) AS session_end_time_kst FROM sessionized
+  WHERE user_id IS NOT NULL GROUP BY 1, 2
+  HAVING count(*) FILTER (WHERE lower(trim(event_type)) = 'purchase') = 0
+     AND max(event_time_kst) <= (SELECT max(event_time_kst) FROM sessionized) - INTERVAL 300 SECOND)
+SELECT generated_session_id, product_id, user_id, max(event_time_kst) AS cart_time_kst, any_value(session_end_time_kst) AS session_end_time_kst
+FROM sessionized JOIN ended USING (generated_session_id, user_id)
+WHERE lower(trim(event_type)) = 'cart' GROUP BY 1, 2, 3"""
