@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstream.llm.textbytes import byte_powers, lower_case, mix, prefix_hashes, span_hashes, text_blocks, word_spans
+from clickstream.workspace import materialize
 
 SEED_WORDS = 5
 BLOCK_CHARACTERS = 20_000_000
@@ -80,12 +81,18 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return mix((total[length:] - total[:starts]) * inverses[:starts]) if starts else np.zeros(0, np.uint64)
 
 
+def _free_runs(free: np.ndarray, length: int) -> np.ndarray:
+    """For every start: whether ``length`` words from there are unmarked."""
+    total = np.concatenate([[0], np.cumsum(free)])
+    return total[length:] - total[: len(total) - length] == length
+
+
 def greedy_tiles(item: np.ndarray, document: np.ndarray, least: int = SEED_WORDS) -> list[tuple[int, int, int]]:
     """Tiles (item word, document word, words), longest first; none overlap in either text."""
     tiles, free = [], [np.ones(len(item), bool), np.ones(len(document), bool)]
     length = min(len(item), len(document))
     while length >= least:
-        whole = [np.convolve(f, np.ones(length, int), "valid") == length for f in free]
+        whole = [_free_runs(f, length) for f in free]
         hashes = [run_hashes(words, length) for words in (item, document)]
         shared = np.intersect1d(hashes[0][whole[0]], hashes[1][whole[1]])
         if not len(shared):
@@ -93,7 +100,7 @@ def greedy_tiles(item: np.ndarray, document: np.ndarray, least: int = SEED_WORDS
             low, high = least - 1, length
             while high - low > 1:
                 middle = (low + high) // 2
-                some = [run_hashes(w, middle)[np.convolve(f, np.ones(middle, int), "valid") == middle] for w, f in zip((item, document), free, strict=True)]
+                some = [run_hashes(w, middle)[_free_runs(f, middle)] for w, f in zip((item, document), free, strict=True)]
                 low, high = (middle, high) if np.isin(*some).any() else (low, middle)
             length = low
             continue
@@ -163,10 +170,11 @@ def _match_block(documents: DataFrame, items: pa.Table, least_coverage: float) -
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, least_coverage: float = 0.5) -> DataFrame:
     """Pairs of a document and a benchmark item of whose words at least that share lies under tiles.
 
-    ``benchmark`` has item_id and text.  It is read block by block, so the driver and the tasks hold at most about
-    ``BLOCK_CHARACTERS`` of it at once.
+    ``benchmark`` has item_id and text.  It is read block by block, and the matches of each of several blocks are saved
+    before the next is read, so the driver and the tasks hold at most about ``BLOCK_CHARACTERS`` of it at once.
     """
     benchmark = benchmark.select("item_id", "text").where("text is not null")
     blocks = int(benchmark.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]) // BLOCK_CHARACTERS + 1
     parts = [benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b) for b in range(blocks)]
-    return reduce(DataFrame.union, [_match_block(documents, part.orderBy("item_id", "text").toArrow(), least_coverage) for part in parts])
+    matches = (_match_block(documents, part.orderBy("item_id", "text").toArrow(), least_coverage) for part in parts)
+    return reduce(DataFrame.union, matches if blocks == 1 else map(materialize, matches))
