@@ -262,3 +262,21 @@ def session_duration_percentiles(sessions: DataFrame, accuracy: int = 10_000) ->
         F.percentile_approx("duration_seconds", 0.5, accuracy).alias("median_duration_seconds"),
         F.percentile_approx("duration_seconds", 0.9, accuracy).alias("p90_duration_seconds"),
     )
+
+
+def exact_duration_percentiles(sessions: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+    """Per start week: sessions, and the smallest duration in seconds that at least each percentage of them stay within.
+
+    Sessions are counted per week and duration first.  Durations are whole seconds, so what is then sorted is at most as long
+    as the calendar, however many sessions a week has.
+    """
+    durations = session_summary(sessions).groupBy(week_start("session_start_time_kst").alias("week_start_kst"), "duration_seconds").agg(F.count(F.lit(1)).alias("n"))
+    week = Window.partitionBy("week_start_kst")
+    counted = durations.select(
+        "week_start_kst", "duration_seconds", F.sum("n").over(week).alias("total"),
+        F.sum("n").over(week.orderBy("duration_seconds")).alias("within"),
+    )
+    reached = lambda percent: F.when(F.col("within") * 100 >= F.col("total") * percent, F.col("duration_seconds"))
+    return counted.groupBy("week_start_kst").agg(
+        F.max("total").alias("sessions"), *[F.min(reached(p)).alias(f"p{p}_duration_seconds") for p in percents]
+    )

@@ -247,3 +247,8 @@ def daily_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_duration_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per Seoul start week: sessions and the approximate median and 90th percentile duration."""
     return reports.session_duration_percentiles(session_keys(spark, tables_dir)).orderBy("week_start_kst")
+
+
+def exact_duration_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Seoul start week: sessions and their exact 50th, 90th and 99th percentile duration, for figures that must not vary between runs."""
+    return reports.exact_duration_percentiles(session_keys(spark, tables_dir)).orderBy("week_start_kst")

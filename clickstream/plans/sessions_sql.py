@@ -283,3 +283,22 @@ ended AS (
 SELECT generated_session_id, product_id, user_id, max(event_time_kst) AS cart_time_kst, any_value(session_end_time_kst) AS session_end_time_kst
 FROM sessionized JOIN ended USING (generated_session_id, user_id)
 WHERE lower(trim(event_type)) = 'cart' GROUP BY 1, 2, 3"""
+
+EXACT_DURATION_PERCENTILES_SQL = SESSIONIZED_WITH + """,
+durations AS (
+  SELECT date_trunc('week', min(event_time_kst)) AS week, date_diff('second', min(event_time_kst), max(event_time_kst)) AS seconds
+  FROM sessionized GROUP BY generated_session_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY week ORDER BY seconds) AS place, count(*) OVER (PARTITION BY week) AS n FROM durations)
+SELECT CAST(week AS DATE) AS week_start_kst, CAST(count(*) AS BIGINT) AS sessions,
+       min(seconds) FILTER (WHERE place = (n * 50 + 99) // 100) AS p50_duration_seconds,
+       min(seconds) FILTER (WHERE place = (n * 90 + 99) // 100) AS p90_duration_seconds,
+       min(seconds) FILTER (WHERE place = (n * 99 + 99) // 100) AS p99_duration_seconds
+FROM ranked GROUP BY 1 ORDER BY 1"""
+
+# What a stream has closed once all events have arrived: sessions that ended long enough before the newest event.
+CLOSED_SESSIONS_SQL = SESSIONIZED_WITH + """
+SELECT user_id, min(event_time_kst) AS session_start_time_kst, max(event_time_kst) AS session_end_time_kst,
+       CAST(count(*) AS BIGINT) AS events
+FROM sessionized WHERE event_time_kst IS NOT NULL GROUP BY user_id, session_seq
+HAVING max(event_time_kst) + INTERVAL 300 SECOND <= (SELECT max(event_time_kst) FROM sessionized) - INTERVAL 1 HOUR"""

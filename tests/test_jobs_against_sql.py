@@ -56,6 +56,7 @@ PAIRS = {
     "late_rows_by_file": (sessions.late_rows_by_file_job, sessions_sql.LATE_ROWS_BY_FILE_SQL),
     "session_size_histogram": (sessions.session_size_histogram_job, sessions_sql.SESSION_SIZE_HISTOGRAM_SQL),
     "daily_active_users": (sessions.daily_active_users_job, sessions_sql.DAILY_ACTIVE_USERS_SQL),
+    "exact_duration_percentiles": (sessions.exact_duration_percentiles_job, sessions_sql.EXACT_DURATION_PERCENTILES_SQL),
     "weekly_category_sales": (sessions.weekly_category_sales_job, sessions_sql.WEEKLY_CATEGORY_SALES_SQL),
     "weekly_purchase_funnel": (sessions.weekly_purchase_funnel_job, sessions_sql.WEEKLY_PURCHASE_FUNNEL_SQL),
     "weekly_user_retention": (sessions.weekly_user_retention_job, sessions_sql.WEEKLY_USER_RETENTION_SQL),
@@ -77,7 +78,7 @@ CASES = [("sf0.001", n) for n in PAIRS] + [
                          "top_users_by_week", "late_rows_by_file", "session_size_histogram", "weekly_category_sales",
                          "weekly_purchase_funnel", "weekly_user_retention", "load_redelivered_files",
                          "redelivery_differences", "rebuild_sessions", "refresh_weekly_reports", "price_before_purchase",
-                         "products_bought_together", "peak_sessions_by_day")
+                         "products_bought_together", "peak_sessions_by_day", "exact_duration_percentiles")
 ]
 
 
