@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickstream.llm.boosted_trees import fit_boosted_trees, fit_isotonic
 from clickstream.llm.language import train_language
-from clickstream.llm.quality import GOOD_SCORE, train_quality
+from clickstream.llm.quality import GOOD_SCORE, fit_pairwise, pair_groups, train_quality
 from clickstream.llm.samples import bounded_sample, is_held_out
 from clickstream.llm.toxicity import TOXIC_SCORE, train_toxicity
 
@@ -44,6 +44,19 @@ def test_classifier_is_right_on_held_out_documents(spark, labelled, train, label
     assert labelled.select(untrained.score(F.col("text")).alias("s")).where("s between 0 and 1").count() == labelled.count()
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    """Made-up feature rows: a few poor ones among many good ones are compared with all of them."""
+    rows = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), (F.col("id") % 1000 != 0).alias("good"),
+        F.array(*[(F.xxhash64("id", F.lit(k)) % 100 / 100 + F.when(F.col("id") % 1000 == 0, 0.0).otherwise(3.0 * (k == 0))).cast("float") for k in range(15)]).alias("features"),
+    )
+    groups = pair_groups(rows).select(F.size("good").alias("good"), F.size("poor").alias("poor")).collect()
+    assert len(groups) > 5 and sum(g["good"] for g in groups) == 29_970 and {g["poor"] for g in groups} == {30}
+    model = fit_pairwise(rows)
+    strengths = rows.select("good", model.strength_column(F.col("features")).alias("s"))
+    assert strengths.where((F.col("s") >= model.threshold) != F.col("good")).count() == 0
+
+
 def test_language_is_right_on_held_out_documents(spark, labelled):
     found = train_language(labelled.where(~is_held_out(F.col("doc_id")))).predict(F.col("text"))
     rows = labelled.select("doc_id", "lang", is_held_out(F.col("doc_id")).alias("held_out"), found.alias("f")).collect()
