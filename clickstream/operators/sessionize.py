@@ -88,6 +88,7 @@ _M = "_cs_marker"  # 0 for a carry row, 1 for an event
 _CSEQ = "_cs_carry_seq"  # sessions started before the bucket
 _CSTART = "_cs_carry_start"  # latest session start before the bucket
 _HOT = "_cs_hot_user"
+_DAY = "_cs_day"  # local day by which the result is dealt out
 
 
 def sessionize(
@@ -97,11 +98,13 @@ def sessionize(
     user: str = "user_id",
     tie_break: Sequence[str] = DEFAULT_TIE_BREAK,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    by_day: bool = False,
 ) -> DataFrame:
     """Add time and session columns to raw events (``event_time`` text in UTC).
 
     Returns the input columns followed by ``event_time_utc``, ``event_time_kst``, the six
-    session columns and ``event_date_kst`` (the event's own local day).
+    session columns and ``event_date_kst`` (the event's own local day).  ``by_day`` is that of
+    ``add_session_columns``.
     """
     timed = add_time_columns(events, zone).drop("event_date_kst")
     extra = [c for c in STABLE_TIE_BREAK if c in timed.columns and c not in tie_break]
@@ -111,6 +114,7 @@ def sessionize(
         user=user,
         tie_break=[*tie_break, *extra],
         rows_per_bucket=rows_per_bucket,
+        by_day=by_day,
     )
     return out.withColumn("event_date_kst", local_date("event_time_kst"))
 
@@ -150,12 +154,16 @@ def add_session_columns(
     instant: str = "event_time_utc",
     local_time: str = "event_time_kst",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    by_day: bool = False,
 ) -> DataFrame:
     """Add the six session columns to events that already carry ``instant`` (TIMESTAMP, the
     sort key and gap basis) and ``local_time`` (TIMESTAMP_NTZ, the reported wall clock).
 
     Rows are ordered per user by ``instant`` and then ``tie_break``, ascending, nulls first.
     Rows equal in all of these may exchange their previous time, gap and flag.
+
+    ``by_day`` deals the result out by local day, for writing day partitions.  The long session ids
+    are made after that shuffle, so it need not carry them.
     """
     if gap_seconds <= 0:
         raise ValueError("gap_seconds must be positive")
@@ -192,6 +200,8 @@ def add_session_columns(
         F.sum(seq_step).over(running).alias("session_seq"),
         F.last(start_mark, ignorenulls=True).over(running).alias("session_start_time_kst"),
     ).where(F.col(_M) == 1)
+    if by_day:
+        sessioned = sessioned.withColumn(_DAY, local_date(local_time)).hint("rebalance", _DAY)
 
     session_id = F.concat_ws(
         "_",

@@ -68,13 +68,13 @@ def load_events(
     ``debug`` prints the load's previews (time columns and first sessionized rows).
     """
     run_id = check_run_id(run_id or default_run_id())
-    sessions = sessionize(events, gap_seconds=gap_seconds, zone=zone).select(*SESSIONIZED_COLUMNS)
+    sessions = sessionize(events, gap_seconds=gap_seconds, zone=zone, by_day=True).select(*SESSIONIZED_COLUMNS)
     if debug:
         checks.stage_preview(add_time_columns(events, zone)).show(truncate=False)
         first_users = checks.rows_of_first_users(events, 50)
         preview = sessionize(first_users, gap_seconds=gap_seconds, zone=zone)
         checks.session_preview(preview).show(truncate=False)
-    return publish(sessions, root, run_id, output_path=output_path, days_per_job=days_per_job, hook=hook)
+    return publish(sessions, root, run_id, output_path=output_path, days_per_job=days_per_job, hook=hook, rebalance=False)
 
 
 @dataclass
@@ -186,8 +186,8 @@ def run_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parquet_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessionized events written as Snappy Parquet, one folder per Seoul day, and read back."""
     path = new_work_dir(spark, "parquet_sink")
-    rows = sessionize(shop_events(spark, tables_dir)).select(*SESSIONIZED_COLUMNS)
-    write_day_partitions(rows, path)
+    rows = sessionize(shop_events(spark, tables_dir), by_day=True).select(*SESSIONIZED_COLUMNS)
+    write_day_partitions(rows, path, rebalance=False)
     return read_published(spark, path)
 
 
@@ -204,9 +204,9 @@ def stage_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What readers see after the October batch is staged (twice) over the September table:
     the September table, unchanged."""
     root, october = _month_by_month(spark, tables_dir, "stage")
-    batch = sessionize(october).select(*SESSIONIZED_COLUMNS)
-    stage_batch(batch, root, "month_2024_10")
-    stage_batch(batch, root, "month_2024_10")
+    batch = sessionize(october, by_day=True).select(*SESSIONIZED_COLUMNS)
+    stage_batch(batch, root, "month_2024_10", rebalance=False)
+    stage_batch(batch, root, "month_2024_10", rebalance=False)
     return read_published(spark, root)
 
 
@@ -345,8 +345,8 @@ def rebuild_sessions(spark: SparkSession, root: str, run_id: str | None = None,
     days it replaced.  The stored times are used as they are; the delivered files are not needed.
     """
     stored = read_published(spark, root).drop(*SESSION_COLUMNS)
-    sessions = add_session_columns(stored, gap_seconds, tie_break=(*DEFAULT_TIE_BREAK, *STABLE_TIE_BREAK))
-    return publish(sessions.select(*SESSIONIZED_COLUMNS), root, run_id)
+    sessions = add_session_columns(stored, gap_seconds, tie_break=(*DEFAULT_TIE_BREAK, *STABLE_TIE_BREAK), by_day=True)
+    return publish(sessions.select(*SESSIONIZED_COLUMNS), root, run_id, rebalance=False)
 
 
 def rebuild_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

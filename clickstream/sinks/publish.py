@@ -23,8 +23,8 @@ Order of a publish, each step a Spark job:
    existed; finished before any day is replaced.  A retry of an unfinished run keeps the
    backup it already took of days that no other run has replaced since, as they may already hold
    the new rows;
-4. **replace** the batch days with a dynamic partition overwrite from staging (optionally a
-   few days per job), after noting in the day log which run does so;
+4. **replace** the batch days from staging (optionally a few days per job), after noting in the
+   day log which run does so: days the table lacks are moved in, all others are overwritten;
 5. write the **manifest** row last, then remove staging (a clean-up error is only reported).
 
 If step 4 or the manifest fails, the replaced days are restored from the backup, days the run
@@ -164,6 +164,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _move_in_new_days(spark: SparkSession, layout: TableLayout, staging_path: str, days: Sequence[str]) -> list[str]:
+    """Move the staged folders of days that the table lacks into it; returns the other days."""
+    others = []
+    for day in days:
+        fs, target = _fs_path(spark, layout.day(day))
+        staged = _fs_path(spark, f"{staging_path}/{DAY_COLUMN}={day}")[1]
+        if fs.exists(target) or not fs.exists(staged):
+            others.append(day)
+        elif not fs.rename(staged, target):
+            raise PublishError(f"could not move the staged rows of {day} into the table")
+    spark.catalog.refreshByPath(layout.root)
+    return others
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this module created (staging of a run, a day a failed run added)."""
     fs, hpath = _fs_path(spark, path)
@@ -239,7 +253,7 @@ def write_day_partitions(df: DataFrame, path: str, dynamic: bool = False, rebala
     )
 
 
-def stage_batch(batch: DataFrame, root: str, run_id: str) -> tuple[dict, str]:
+def stage_batch(batch: DataFrame, root: str, run_id: str, rebalance: bool = True) -> tuple[dict, str]:
     """Write ``batch`` under ``_staging/run_id=<id>``, where table readers cannot see it.
 
     A second staging with the same run id overwrites the first.  Returns what an observation
@@ -254,7 +268,7 @@ def stage_batch(batch: DataFrame, root: str, run_id: str) -> tuple[dict, str]:
         F.count_if(F.col(DAY_COLUMN).isNull()).alias("null_day_rows"),
         F.sort_array(F.collect_set(DAY_COLUMN)).alias("days"),
     )
-    write_day_partitions(observed, path)
+    write_day_partitions(observed, path, rebalance=rebalance)
     try:
         stats = obs.get
     except Exception:
@@ -362,12 +376,18 @@ def _copy_to_backup(spark: SparkSession, layout: TableLayout, run_id: str, days:
 
 def replace_days(spark: SparkSession, layout: TableLayout, staging_path: str, days: Sequence[str],
                  days_per_job: int | None = None, hook: StepHook | None = None) -> None:
-    """Replace ``days`` of the live table with the staged rows (dynamic partition overwrite)."""
-    staged = read_published(spark, staging_path, layout.schema)
+    """Replace ``days`` of the live table with the staged rows.
+
+    Days that the table lacks are moved, so their rows are written once only.  The others are copied by a dynamic
+    partition overwrite.
+    """
     step = days_per_job or len(days) or 1
     for i in range(0, len(days), step):
         chunk = list(days[i : i + step])
-        write_day_partitions(staged.where(F.col(DAY_COLUMN).isin(chunk)), layout.root, dynamic=True, rebalance=False)
+        present = _move_in_new_days(spark, layout, staging_path, chunk)
+        if present:
+            staged = read_published(spark, staging_path, layout.schema).where(F.col(DAY_COLUMN).isin(present))
+            write_day_partitions(staged, layout.root, dynamic=True, rebalance=False)
         if hook:
             hook("replaced", chunk)
 
@@ -405,18 +425,20 @@ def publish(
     days_per_job: int | None = None,
     hook: StepHook | None = None,
     schema: T.StructType = SESSIONIZED_EVENTS,
+    rebalance: bool = True,
 ) -> PublishResult:
     """Publish sessionized rows into the table at ``root``, replacing the batch's days.
 
     ``output_path`` is the path recorded in the manifest (default ``root``).  ``hook`` is
     called after each step (``staged``, ``backed_up``, ``replaced`` per group of days,
     ``cleanup``) for monitoring; an exception it raises is treated like a failure of that
-    step.  ``schema`` is the table's declared schema, partition column last.
+    step.  ``schema`` is the table's declared schema, partition column last.  ``rebalance=False``
+    saves a shuffle of the batch if its rows are already dealt out by day.
     """
     spark = batch.sparkSession
     run_id = check_run_id(run_id or default_run_id())
     layout = TableLayout(root.rstrip("/"), schema)
-    stats, staging_path = stage_batch(batch, layout.root, run_id)
+    stats, staging_path = stage_batch(batch, layout.root, run_id, rebalance)
     try:
         days = validate_staged(spark, stats, staging_path, schema)
         if hook:

@@ -47,6 +47,20 @@ def test_stage_only_is_invisible(spark, table):
     assert rows(spark, path) == sorted(BATCH)
 
 
+def test_new_days_are_written_once(spark, table):
+    """The staged files of a day that the table lacks become the table's own; a day it has is overwritten."""
+    files = {}
+
+    def note(step, days):
+        if step == "staged":
+            for day in days:
+                files[day] = set(os.listdir(f"{TableLayout(table).staging('r1')}/event_date_kst={day}"))
+
+    publish(spark.createDataFrame(BATCH, SCHEMA), table, "r1", schema=SCHEMA, hook=note)
+    assert set(os.listdir(TableLayout(table).day("2024-01-03"))) == files["2024-01-03"]
+    assert rows(spark, table) == [(1, "2024-01-01"), (20, "2024-01-02"), (30, "2024-01-03")]
+
+
 def test_publish_replaces_batch_days_only(spark, table):
     result = publish(spark.createDataFrame(BATCH, SCHEMA), table, "r1", schema=SCHEMA)
     assert rows(spark, table) == [(1, "2024-01-01"), (20, "2024-01-02"), (30, "2024-01-03")]
