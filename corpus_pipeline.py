@@ -23,6 +23,15 @@ from clickstream.llm.secret_scan import redact_secrets
 from clickstream.workspace import new_work_dir
 
 
+#: Rows handed to Python at a time.  Whole texts are long, and every task holds its batch several times over.
+TEXTS_PER_BATCH = 1000
+
+
+def hand_over_few_texts(spark: SparkSession) -> None:
+    """Let the session give Python small batches, so that a worker's memory doesn't grow with the length of texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents with a number each: (row, document).  They are saved, so that reading them again gives the same numbers."""
     folder = new_work_dir(spark, "numbered")
@@ -32,6 +41,7 @@ def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, trained on the labelled ones, accepts.  Rows with equal texts share their fate."""
+    hand_over_few_texts(spark)
     model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(model.score(F.col("text")) >= GOOD_SCORE)
 
@@ -42,6 +52,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Rows are told apart by a number, since ids may be null or repeated.  Rows without words are copies of each other if they
     have the same id or none.
     """
+    hand_over_few_texts(spark)
     rows = numbered(spark, docs)
     groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text")).withColumnRenamed("doc_id", "row")
     blank = F.col("n_shingles") == 0
@@ -53,6 +64,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not repeat a benchmark item.  A leak without an id goes; a clean text that shares a leak's id stays."""
+    hand_over_few_texts(spark)
     rows = numbered(spark, docs)
     texts = rows.select(F.col("row").alias("doc_id"), "document.text")
     leaks = benchmark_matches(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(F.col("doc_id").alias("row")).distinct()
@@ -66,6 +78,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document row, and whether decoding them gives its text back; a null text has no tokens."""
+    hand_over_few_texts(spark)
     model = BytePairs.load(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokens = docs.select("doc_id", "text", model.encode_and_decode(F.col("text")).alias("tokens")).select("doc_id", "text", "tokens.*")
     restored = F.col("decoded") == F.coalesce("text", F.lit(""))

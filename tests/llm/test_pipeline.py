@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -60,6 +61,14 @@ def test_every_row_is_tokenized(spark, tables):
     assert sorted(r["n_tokens"] for r in found if r["doc_id"] == 7003) == [0, 0]
 
 
+@pytest.mark.parametrize("name", ["quality", "near duplicates", "decontamination", "tokens"])
+def test_workers_get_few_texts_at_a_time(spark, tables, name):
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    _stage(spark, tables, name)
+    sizes = spark.range(0, 3000, numPartitions=1).mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long")
+    assert [r["n"] for r in sizes.collect()] == [1000] * 3
+
+
 def test_stages_take_empty_tables(spark, tables):
     nothing = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     for name, _ in corpus_pipeline.STAGES:
