@@ -204,7 +204,10 @@ def stage_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What readers see after the October batch is staged (twice) over the September table:
     the September table, unchanged."""
     root, october = _month_by_month(spark, tables_dir, "stage")
-    batch = sessionize(october, by_day=True).select(*SESSIONIZED_COLUMNS)
+    # Saved, so that its events are shuffled and sessionized once for both stagings.
+    saved = new_work_dir(spark, "sessions")
+    write_day_partitions(sessionize(october, by_day=True).select(*SESSIONIZED_COLUMNS), saved, rebalance=False)
+    batch = read_published(spark, saved)
     stage_batch(batch, root, "month_2024_10", rebalance=False)
     stage_batch(batch, root, "month_2024_10", rebalance=False)
     return read_published(spark, root)

@@ -128,3 +128,22 @@ def test_rejected_csv_batch_names_its_bad_rows_and_leaves_nothing(spark, data_ro
     assert err.value.bad_rows > 0 and str(err.value.bad_rows) in str(err.value)
     assert not os.path.exists(TableLayout(root.removeprefix("file:")).staging("csv_run"))
     assert read_published(spark, root).count() == 0
+
+
+def test_a_batch_staged_twice_is_sessionized_once(spark, tmp_path, monkeypatch):
+    """Made-up views of both months: both stagings read the saved sessions of October, not the events."""
+    schema = "event_time string, event_type string, product_id long, category_id long, category_code string, brand string, price double, user_id long, user_session string, source_file string"
+    made_up = [(f"2024-{month}-{day} 10:00:00 UTC", "view", 1, 1, None, None, 1.0, 7, "s", f"events_2024_{month}.csv") for month in ("09", "10") for day in (11, 12)]
+    spark.createDataFrame(made_up, schema).write.parquet(f"{tmp_path}/shop_events.parquet")
+    staged, stage = [], loads.stage_batch
+
+    def note(batch, *args, **options):
+        staged.append(batch.inputFiles())
+        stats, path = stage(batch, *args, **options)
+        assert stats["rows"] == 2 and stats["days"] == ["2024-10-11", "2024-10-12"]
+        return stats, path
+
+    monkeypatch.setattr(loads, "stage_batch", note)
+    seen = loads.stage_batch_job(spark, str(tmp_path))
+    assert sorted(r["event_date_kst"] for r in seen.collect()) == ["2024-09-11", "2024-09-12"]
+    assert len(staged) == 2 and staged[0] == staged[1] and not any("shop_events" in file for file in staged[0])
