@@ -1,6 +1,8 @@
 """Publish scenarios on a small two-column table (v INT, day STRING)."""
 
 import os
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import types as T
@@ -47,6 +49,19 @@ def test_stage_only_is_invisible(spark, table):
     assert rows(spark, path) == sorted(BATCH)
 
 
+def test_a_publish_frees_its_shuffle_files(spark, table):
+    """Once a batch is published, the files it was shuffled through go, long before the driver's next regular clean-up."""
+    folders = [Path(str(d)) for d in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    shuffled = lambda: {f for folder in folders for f in folder.glob("*/shuffle_*.data")}
+    before = shuffled()
+    batch = spark.range(1000).selectExpr("CAST(id AS INT) AS v", "CONCAT('2024-01-0', id % 3 + 1) AS event_date_kst")
+    publish(batch, table, "r1", schema=SCHEMA)
+    until = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+
+
 def test_new_days_are_written_once(spark, table):
     """The staged files of a day that the table lacks become the table's own; a day it has is overwritten."""
     files = {}
