@@ -201,7 +201,7 @@ def add_session_columns(
         F.last(start_mark, ignorenulls=True).over(running).alias("session_start_time_kst"),
     ).where(F.col(_M) == 1)
     if by_day:
-        sessioned = sessioned.withColumn(_DAY, local_date(local_time)).hint("rebalance", _DAY)
+        sessioned = sessioned.withColumn(_DAY, F.to_date(local_time)).hint("rebalance", _DAY)
 
     session_id = F.concat_ws(
         "_",
@@ -223,7 +223,8 @@ def add_session_columns(
 def _assign_buckets(timed: DataFrame, user: str, rows_per_bucket: int) -> DataFrame:
     """Give each row a time bucket: 0 for ordinary users, else the number of bucket starts of
     its user up to its second."""
-    heavy = timed.groupBy(user).agg(F.count(_S).alias("_n")).where(F.col("_n") > rows_per_bucket).select(F.col(user).alias(_HOT))
+    # Counting all rows reads the user column only.
+    heavy = timed.groupBy(user).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_bucket).select(F.col(user).alias(_HOT))
     # At most one heavy user per rows_per_bucket rows, so both broadcasts stay small.
     busy = timed.select(user, _S).where(F.col(_S).isNotNull()).join(F.broadcast(heavy), F.col(user).eqNullSafe(F.col(_HOT)), "left_semi")
     per_second = busy.groupBy(user, _S).agg(F.count(F.lit(1)).alias("_n"))

@@ -189,6 +189,12 @@ def test_long_sequences_are_never_cut(spark):
     assert out.first()["generated_session_id"].endswith("_1234567")
 
 
+def test_rows_per_user_are_counted_without_reading_times(spark, tmp_path):
+    raw_events(spark, [(1, "2024-09-01 00:00:00 UTC")]).write.parquet(f"{tmp_path}/events")
+    plan = sessionize(spark.read.parquet(f"{tmp_path}/events"))._jdf.queryExecution().toString()
+    assert "ReadSchema: struct<user_id:bigint>" in plan
+
+
 def _largest_bucket(spark, pairs, rows_per_bucket):
     from clickstream.operators.sessionize import _B, _S, _assign_buckets
 
